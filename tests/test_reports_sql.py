@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from claimwise import load_tables
-from claimwise.operators import reports, views
+from claimwise.operators import audits, estimates, reports, scorecards, views
 from claimwise.operators.sqlfiles import reference_sql
 from tests.compare import compare_with_sql
 
@@ -43,6 +43,17 @@ CASES = {
     "insurer_rejection_trend": reports.insurer_rejection_trend,
     "costliest_services": reports.costliest_services,
     "fastest_slowest_hospitals": reports.fastest_slowest_hospitals,
+    "audit_not_null": audits.audit_not_null,
+    "audit_domains": audits.audit_domains,
+    "audit_primary_keys": audits.audit_primary_keys,
+    "audit_unique_names": audits.audit_unique_names,
+    "audit_foreign_keys": audits.audit_foreign_keys,
+    "audit_summary": audits.audit_summary,
+    "claim_ledger": scorecards.claim_ledger,
+    "insurer_scorecard": scorecards.insurer_scorecard,
+    "hospital_scorecard": scorecards.hospital_scorecard,
+    "premium_tracking": scorecards.premium_tracking,
+    "response_days_quantiles": estimates.response_days_quantiles,
 }
 
 
@@ -50,3 +61,18 @@ CASES = {
 def test_matches_reference_sql(spark, data_dir, name):
     tables = load_tables(spark, data_dir)
     compare_with_sql(CASES[name](tables), data_dir, reference_sql(name))
+
+
+def test_approx_distinct_claimants_within_five_percent(spark, data_dir):
+    from tests.compare import duckdb_over
+
+    got = {r.insurer_id: (r.num_claims, r.approx_patients)
+           for r in estimates.approx_distinct_claimants(load_tables(spark, data_dir)).collect()}
+    exact = duckdb_over(data_dir).execute(
+        "SELECT insurer_id, COUNT(*), COUNT(DISTINCT patient_id) FROM claims "
+        "WHERE insurer_id IS NOT NULL GROUP BY insurer_id").fetchall()
+    assert len(got) == len(exact)
+    for insurer_id, n, distinct in exact:
+        num_claims, approx = got[insurer_id]
+        assert num_claims == n
+        assert abs(approx - distinct) <= 0.05 * distinct
