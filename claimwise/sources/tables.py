@@ -9,7 +9,7 @@ filters into the Parquet reader for every query built on them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -46,43 +46,64 @@ def read_table(spark: SparkSession, path: str, name: str,
     Only the Parquet footer is read to check the schema; the data scan stays
     lazy and columnar.
     """
-    stored = spark.read.parquet(path)
-    _check_columns(name, stored.schema, schema)
-    return stored.select(*[field.name for field in schema.fields])
+    if path not in _CHECKED:
+        _check_columns(name, spark.read.parquet(path).schema, schema)
+        _CHECKED.add(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+# Paths whose stored schema was already checked in this process.
+_CHECKED: set[str] = set()
 
 
-@dataclass(frozen=True)
 class Tables:
     """The eight claims tables as lazy DataFrames.
 
-    A change operator returns a new bundle with ``with_table`` instead of
-    mutating anything, so a chain of changes stays one logical plan until it
-    is written.
+    Tables are scanned on first use, so a report that reads two tables never
+    touches the other six.  A change operator returns a new bundle with
+    ``with_table`` instead of mutating anything, so a chain of changes stays
+    one logical plan until it is written.
     """
 
-    patients: DataFrame
-    insurers: DataFrame
-    hospitals: DataFrame
-    claims: DataFrame
-    medical_services: DataFrame
-    service_status: DataFrame
-    payments: DataFrame
-    premiums: DataFrame
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **tables: DataFrame):
+        unknown = set(tables) - set(TABLE_NAMES)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        if loader is None and set(tables) != set(TABLE_NAMES):
+            raise TypeError("all eight tables are needed without a loader")
+        self._loader = loader
+        self._tables: dict[str, DataFrame] = dict(tables)
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in TABLE_NAMES:
+            raise KeyError(name)
+        if name not in self._tables:
+            self._tables[name] = self._loader(name)
+        return self._tables[name]
 
     def items(self) -> list[tuple[str, DataFrame]]:
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, self.table(name)) for name in TABLE_NAMES]
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
-        return replace(self, **{name: df})
+        if name not in TABLE_NAMES:
+            raise KeyError(name)
+        copy = Tables(self._loader, **self._tables)
+        copy._tables[name] = df
+        return copy
+
+    patients = property(lambda self: self.table("patients"))
+    insurers = property(lambda self: self.table("insurers"))
+    hospitals = property(lambda self: self.table("hospitals"))
+    claims = property(lambda self: self.table("claims"))
+    medical_services = property(lambda self: self.table("medical_services"))
+    service_status = property(lambda self: self.table("service_status"))
+    payments = property(lambda self: self.table("payments"))
+    premiums = property(lambda self: self.table("premiums"))
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
-    """Scan the eight claims tables under ``root`` with their declared types."""
-    return Tables(**{name: read_table(spark, table_path(root, name), name, SCHEMAS[name])
-                     for name in TABLE_NAMES})
+    """The eight claims tables under ``root``, each scanned with its declared types."""
+    return Tables(lambda name: read_table(spark, table_path(root, name), name, SCHEMAS[name]))
 
 
 def load_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
