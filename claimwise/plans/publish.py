@@ -52,3 +52,15 @@ def ingest(t: Tables, root: str) -> DataFrame:
                           .select(F.lit(name).alias("table_name"), F.lit(outcome).alias("outcome"),
                                   F.col("count").alias("num_rows")))
     return reduce(DataFrame.unionByName, counts).where(F.col("num_rows") > 0)
+
+
+def _published_counts_sql() -> str:
+    from claimwise.operators.sqlfiles import reference_sql
+
+    parts = [f"SELECT '{name}' AS report_name, COUNT(*) AS num_rows FROM (\n{reference_sql(name)}\n)"
+             for name in PUBLISHED]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Rows of every published view and report, stated with their reference SQL.
+PUBLISH_REPORTS_SQL = _published_counts_sql()
