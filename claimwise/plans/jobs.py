@@ -384,3 +384,10 @@ def merge_claim_updates(spark: SparkSession, path: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_")] + ["TABLE_NAMES"]
+
+
+def predict_claim_outcome(spark: SparkSession, path: str) -> DataFrame:
+    """Train on answered claims and predict the overall status of open ones."""
+    from claimwise.operators.prediction import predict_claim_outcome as predict
+
+    return predict(_t(spark, path))
