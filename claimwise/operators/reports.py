@@ -178,7 +178,8 @@ def top_rejection_reasons(t: Tables, insurer: str | None = None, k: int = 3) ->
         F.col("num_rejected").desc())
     return (counted.withColumn("rnk", F.rank().over(window).cast("long"))
             .where(F.col("rnk") <= k)
-            .orderBy("service_type", F.col("num_rejected").desc())
+            .orderBy(F.col("service_type").asc_nulls_last(), F.col("num_rejected").desc(),
+                     F.col("insurer_company").asc(), F.col("reason").asc_nulls_last())
             .select("insurer_company", "service_type", "reason",
                     F.col("num_rejected").cast("long").alias("num_rejected"), "rnk"))
 
@@ -199,7 +200,7 @@ def most_rejected_service_types(t: Tables, k: int = 3) -> DataFrame:
     window = Window.orderBy(F.col("total_rej").desc())
     return (counted.withColumn("rnk", F.rank().over(window).cast("long"))
             .where(F.col("rnk") <= k)
-            .orderBy(F.col("total_rej").desc()))
+            .orderBy(F.col("total_rej").desc(), F.col("service_type").asc_nulls_last()))
 
 
 def service_type_rejection_rate(t: Tables, k: int = 3) -> DataFrame:
@@ -220,7 +221,7 @@ def service_type_rejection_rate(t: Tables, k: int = 3) -> DataFrame:
     return (counted.withColumn("rejection_rate", rate)
             .withColumn("rnk", F.rank().over(window).cast("long"))
             .where(F.col("rnk") <= k)
-            .orderBy(F.col("rejection_rate").desc())
+            .orderBy(F.col("rejection_rate").desc(), F.col("service_type").asc_nulls_last())
             .select("service_type", "num_rejected", "num_status", "rejection_rate", "rnk"))
 
 
@@ -447,7 +448,7 @@ def hospital_claim_volume(t: Tables) -> DataFrame:
     joined = t.hospitals.join(per_hospital, t.hospitals["id"] == per_hospital["hospital_id"], "left")
     return (joined.groupBy("hospital_name")
             .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("num_claims"))
-            .orderBy(F.col("num_claims").desc()))
+            .orderBy(F.col("num_claims").desc(), F.col("hospital_name").asc()))
 
 
 def premium_loss_ratio(t: Tables, month: int = 9) -> DataFrame:
@@ -528,7 +529,7 @@ def costliest_services(t: Tables) -> DataFrame:
     # One row per service type: the global window sorts only that aggregate.
     window = Window.orderBy(F.col("avg_price").desc_nulls_last())
     return (means.withColumn("rnk", F.rank().over(window).cast("long"))
-            .orderBy(F.col("avg_price").desc_nulls_last()))
+            .orderBy(F.col("avg_price").desc_nulls_last(), F.col("service_type").asc_nulls_last()))
 
 
 def fastest_slowest_hospitals(t: Tables) -> DataFrame:
