@@ -56,6 +56,11 @@ def rule_violations(name: str, df: DataFrame) -> DataFrame:
             .drop(*[f"_shared_{c}" for c in shared_columns]))
 
 
+def flag_tables(t: Tables) -> dict[str, DataFrame]:
+    """Per table: its distinct rows, each with ``rules`` (empty when kept)."""
+    return {name: rule_violations(name, df) for name, df in dedupe(t).items()}
+
+
 def split_by_rules(t: Tables) -> dict[str, tuple[DataFrame, DataFrame]]:
     """Per table: (kept rows, quarantined rows with their ``rules``), deduplicated."""
     out = {}
@@ -67,4 +72,4 @@ def split_by_rules(t: Tables) -> dict[str, tuple[DataFrame, DataFrame]]:
     return out
 
 
-__all__ = ["dedupe", "rule_violations", "split_by_rules"]
+__all__ = ["dedupe", "flag_tables", "rule_violations", "split_by_rules"]

@@ -14,10 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.operators.ingest import split_by_rules
+from claimwise.operators.ingest import flag_tables
+from claimwise.plans.parallel import run_all
 from claimwise.operators.reports import REPORTS
 from claimwise.operators.views import VIEWS
-from claimwise.sources.snapshot import write_table
 from claimwise.sources.tables import Tables, table_path
 
 PUBLISHED = {**VIEWS, **REPORTS}
@@ -26,31 +26,35 @@ PUBLISHED = {**VIEWS, **REPORTS}
 def publish(t: Tables, root: str) -> DataFrame:
     """Write each view and report under ``root/<name>``; count rows written."""
     spark = t.claims.sparkSession
-    counts = []
-    for name, fn in PUBLISHED.items():
-        target = f"{root}/{name}"
-        fn(t).write.parquet(target)
-        counts.append(spark.read.parquet(target).groupBy().count()
-                      .select(F.lit(name).alias("report_name"), F.col("count").alias("num_rows")))
+    run_all([lambda name=name, fn=fn: fn(t).write.parquet(f"{root}/{name}")
+             for name, fn in PUBLISHED.items()])
+    counts = [spark.read.parquet(f"{root}/{name}").groupBy().count()
+              .select(F.lit(name).alias("report_name"), F.col("count").alias("num_rows"))
+              for name in PUBLISHED]
     return reduce(DataFrame.unionByName, counts)
 
 
 def ingest(t: Tables, root: str) -> DataFrame:
-    """Write kept rows to ``root/kept`` and quarantined ones to ``root/quarantine``.
+    """Write each table's rows under ``root/<table>.parquet/outcome=kept|quarantined``.
 
-    Writing replaces earlier output at the same ``root``, so rerunning after a
-    stop produces the same snapshot.  Returns (table_name, outcome, num_rows)
+    Each deduplicated table is flagged once and written once, split by
+    outcome; quarantined rows carry ``rules``, the rules they break (kept rows
+    have none).  Writing replaces earlier output at the same ``root``, so
+    rerunning after a stop produces the same snapshot.  Returns (table_name, outcome, num_rows)
     for every non-empty outcome.
     """
     spark = t.claims.sparkSession
-    counts = []
-    for name, (kept, quarantined) in split_by_rules(t).items():
-        write_table(kept, table_path(f"{root}/kept", name), name, mode="overwrite")
-        quarantined.write.mode("overwrite").parquet(table_path(f"{root}/quarantine", name))
-        for outcome, folder in (("kept", "kept"), ("quarantined", "quarantine")):
-            counts.append(spark.read.parquet(table_path(f"{root}/{folder}", name)).groupBy().count()
-                          .select(F.lit(name).alias("table_name"), F.lit(outcome).alias("outcome"),
-                                  F.col("count").alias("num_rows")))
+    flagged = flag_tables(t)
+
+    def write(name: str) -> None:
+        outcome = F.when(F.size("rules") == 0, "kept").otherwise("quarantined")
+        (flagged[name].withColumn("outcome", outcome).write.mode("overwrite")
+         .partitionBy("outcome").parquet(table_path(root, name)))
+
+    run_all([lambda name=name: write(name) for name in flagged])
+    counts = [spark.read.parquet(table_path(root, name)).groupBy("outcome").count()
+              .select(F.lit(name).alias("table_name"), "outcome", F.col("count").alias("num_rows"))
+              for name in flagged]
     return reduce(DataFrame.unionByName, counts).where(F.col("num_rows") > 0)
 
 

@@ -51,11 +51,12 @@ def write_table(df: DataFrame, path: str, name: str | None = None, mode: str = "
 
 def write_tables(t: Tables, root: str, names: tuple[str, ...] = TABLE_NAMES) -> None:
     """Write the named tables of ``t`` under ``root``, which must not exist."""
+    from claimwise.plans.parallel import run_all
+
     spark = t.claims.sparkSession
     if _exists(spark, root):
         raise SnapshotExists(root)
-    for name in names:
-        write_table(t.table(name), table_path(root, name), name)
+    run_all([lambda name=name: write_table(t.table(name), table_path(root, name), name) for name in names])
 
 
 def write_snapshot(t: Tables, root: str) -> Tables:
