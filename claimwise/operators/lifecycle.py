@@ -54,8 +54,9 @@ def _with_claim(rows: DataFrame, t: Tables, known_only: bool) -> DataFrame:
 
 def _existing_per_claim(t: Tables, claims: DataFrame) -> DataFrame:
     """For the given ``_claim`` ids: existing status rows and whether any blocks."""
-    rows = _with_claim(t.service_status.select("medical_service_id", "status"), t, known_only=False)
-    rows = rows.join(claims, "_claim", "left_semi")
+    pairs = service_claims(t).join(claims, "_claim", "left_semi")
+    statuses = t.service_status.select("medical_service_id", "status")
+    rows = statuses.join(pairs, statuses["medical_service_id"] == pairs["_sid"])
     return (rows.groupBy("_claim")
             .agg(F.count(F.lit(1)).alias("existing_rows"),
                  F.bool_or(not_exactly("status", FINISHED)).alias("blocked")))
