@@ -29,6 +29,7 @@ from claimwise.functions import not_exactly
 from claimwise.operators.ids import current_max_id, number_rows
 from claimwise.schema import APPROVED, FINISHED, PENDING, SCHEMAS
 from claimwise.sources.tables import Tables
+from claimwise.sources.workspace import checkpoint_root
 
 STATUS_COLUMNS = [f.name for f in SCHEMAS["service_status"].fields]
 CLAIM_COLUMNS = [f.name for f in SCHEMAS["claims"].fields]
@@ -124,9 +125,11 @@ def approve_finished_claims(t: Tables, new_statuses: DataFrame,
     """
     order = order if order is not None else arrival_order()
     accepted, refused = accept_status_feed(new_statuses)
+    checkpoint_root(accepted.sparkSession)
     batch = _with_claim(accepted, t, known_only=True)
     outcome, _ = _evaluate(t, batch, order)
-    approved = outcome.where("approved").select(F.col("_claim").alias("claim_id"), "new_rows")
+    approved = (outcome.where("approved").select(F.col("_claim").alias("claim_id"), "new_rows")
+                .checkpoint(eager=True))
     statuses = _append_statuses(t, accepted, order)
     claims = _approve_claims(t, approved)
     return StatusBatchOutcome(t.with_table("service_status", statuses).with_table("claims", claims),
@@ -165,8 +168,11 @@ def apply_status_feed(t: Tables, feed: DataFrame, order: Column | None = None) -
     accepted, refused = accept_status_feed(feed)
     start = current_max_id(t.service_status)
     numbered = number_rows(accepted, [order], "_seq").withColumn("_order", order)
-    batch = _with_claim(numbered, t, known_only=True)
+    # The batch (feed-sized) and the per-claim outcome (one row per touched
+    # claim) feed three writes; checkpointing them computes each once.
+    batch = _with_claim(numbered, t, known_only=True).checkpoint(eager=True)
     outcome, _ = _evaluate(t, batch, F.col("_order"))
+    outcome = outcome.checkpoint(eager=True)
     approved = outcome.where("approved")
     bounds = approved.select("_claim", "first_unfinished")
     tagged = batch.join(bounds, "_claim", "left")
