@@ -135,3 +135,52 @@ def premium_tracking(t: Tables) -> DataFrame:
         F.coalesce(F.col("num_monthly"), F.lit(0)).alias("num_monthly"),
         money(F.coalesce(F.col("paid_amount"), F.lit(0))).alias("paid_amount"),
         money(F.coalesce(F.col("total_claimed"), F.lit(0))).alias("total_claimed"))
+
+
+AGE_BUCKETS = ((30, "0-30"), (90, "31-90"), (365, "91-365"))
+
+
+def open_claims_aging(t: Tables) -> DataFrame:
+    """Open claims per insurer by days waited since submission.
+
+    A claim is open while ``responded`` is NULL.  Days are counted up to the
+    latest submission date in the table (a scalar subquery, computed once),
+    and fall in the buckets '0-30', '31-90', '91-365' and 'over 365'.
+
+    Columns: insurer_id, age_bucket, num_open, open_amount.
+    """
+    as_of = t.claims.select(F.max("submitted")).scalar()
+    waited = days_between(as_of, F.col("submitted"))
+    bucket = F.lit("over 365")
+    for limit, label in reversed(AGE_BUCKETS):
+        bucket = F.when(waited <= limit, F.lit(label)).otherwise(bucket)
+    return (t.claims.where(F.col("responded").isNull() & F.col("submitted").isNotNull())
+            .groupBy("insurer_id", bucket.alias("age_bucket"))
+            .agg(F.count(F.lit(1)).alias("num_open"), money(F.sum("total")).alias("open_amount")))
+
+
+def payment_overruns(t: Tables) -> DataFrame:
+    """Claims rows whose payments add up to more than the claim total.
+
+    Columns: claim_id, insurer_id, total, total_paid, excess.
+    """
+    pay = payments_by_claim(t)
+    joined = t.claims.join(pay, t.claims["id"] == pay["claim_id"])
+    return (joined.where(F.col("paid") > F.col("total"))
+            .select(F.col("id").alias("claim_id"), "insurer_id", "total",
+                    money("paid").alias("total_paid"),
+                    money(F.col("paid") - F.col("total")).alias("excess")))
+
+
+def premium_arrears(t: Tables) -> DataFrame:
+    """Patients with an unpaid premium who also have an open claim.
+
+    Columns: patient_id, num_unpaid, num_open_claims, open_amount.
+    """
+    unpaid = (t.premiums.where(F.col("amount").isNull() & F.col("patient_id").isNotNull())
+              .groupBy("patient_id").agg(F.count(F.lit(1)).alias("num_unpaid")))
+    open_claims = (t.claims.where(F.col("responded").isNull() & F.col("patient_id").isNotNull())
+                   .groupBy(F.col("patient_id").alias("cp"))
+                   .agg(F.count(F.lit(1)).alias("num_open_claims"), money(F.sum("total")).alias("open_amount")))
+    return (unpaid.join(open_claims, unpaid["patient_id"] == open_claims["cp"])
+            .select("patient_id", "num_unpaid", "num_open_claims", "open_amount"))

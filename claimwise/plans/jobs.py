@@ -391,3 +391,15 @@ def predict_claim_outcome(spark: SparkSession, path: str) -> DataFrame:
     from claimwise.operators.prediction import predict_claim_outcome as predict
 
     return predict(_t(spark, path))
+
+
+def open_claims_aging(spark: SparkSession, path: str) -> DataFrame:
+    return scorecards.open_claims_aging(_t(spark, path))
+
+
+def payment_overruns(spark: SparkSession, path: str) -> DataFrame:
+    return scorecards.payment_overruns(_t(spark, path))
+
+
+def premium_arrears(spark: SparkSession, path: str) -> DataFrame:
+    return scorecards.premium_arrears(_t(spark, path))

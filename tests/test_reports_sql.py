@@ -53,6 +53,9 @@ CASES = {
     "insurer_scorecard": scorecards.insurer_scorecard,
     "hospital_scorecard": scorecards.hospital_scorecard,
     "premium_tracking": scorecards.premium_tracking,
+    "open_claims_aging": scorecards.open_claims_aging,
+    "payment_overruns": scorecards.payment_overruns,
+    "premium_arrears": scorecards.premium_arrears,
     "response_days_quantiles": estimates.response_days_quantiles,
 }
 

@@ -26,7 +26,8 @@ READ_ONLY = [
     "finished_claims_latest", "current_service_status", "patient_demographics", "top_demographic",
     "top_demographic_patients", "hospital_claim_volume", "premium_loss_ratio", "insurer_month_trend",
     "insurer_rejection_trend", "costliest_services", "fastest_slowest_hospitals", "claim_ledger",
-    "insurer_scorecard", "hospital_scorecard", "premium_tracking", "approx_distinct_claimants",
+    "insurer_scorecard", "hospital_scorecard", "premium_tracking", "open_claims_aging",
+    "payment_overruns", "premium_arrears", "approx_distinct_claimants",
     "response_days_quantiles", "audit_not_null", "audit_domains", "audit_primary_keys",
     "audit_unique_names", "audit_foreign_keys", "replay_status_history",
 ]
