@@ -21,11 +21,6 @@ def dedupe(t: Tables) -> Tables:
     return result
 
 
-def _shared_key(df: DataFrame, column: str) -> Column:
-    """Marks rows whose non-NULL ``column`` value is held by another row too."""
-    return F.col(f"_shared_{column}")
-
-
 def rule_violations(name: str, df: DataFrame) -> DataFrame:
     """``df`` with ``rules``: the names of the schema rules each row breaks.
 
@@ -50,7 +45,7 @@ def rule_violations(name: str, df: DataFrame) -> DataFrame:
         flagged = flagged.join(repeated, flagged[column] == repeated[f"_key_{column}"], "left").drop(
             f"_key_{column}")
         label = "primary_key:shared" if column == "id" else f"unique:{column}"
-        checks.append(F.when(F.coalesce(_shared_key(flagged, column), F.lit(False)), F.lit(label)))
+        checks.append(F.when(F.coalesce(F.col(f"_shared_{column}"), F.lit(False)), F.lit(label)))
     rules = F.filter(F.array(*checks), lambda x: x.isNotNull())
     return (flagged.withColumn("rules", rules)
             .drop(*[f"_shared_{c}" for c in shared_columns]))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.functions import is_exactly, money, rounded_ratio
-from claimwise.schema import APPROVED, SUM_MONEY
+from claimwise.schema import APPROVED
 from claimwise.sources.tables import Tables
 
 
@@ -215,5 +215,4 @@ __all__ = [
     "payments_by_claim",
     "per_service",
     "services_by_claim",
-    "SUM_MONEY",
 ]

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from claimwise.operators import audits, changes, estimates, ingest, lifecycle, reports, scorecards, views
 from claimwise.operators.ids import assign_ids
-from claimwise.schema import TABLE_NAMES
 from claimwise.sources.snapshot import read_back, row_counts, write_table, write_tables
 from claimwise.sources.tables import Tables, load_feed, load_tables, table_path
 from claimwise.sources.workspace import new_run_dir
@@ -383,8 +382,6 @@ def merge_claim_updates(spark: SparkSession, path: str) -> DataFrame:
     return read_back(spark, f"{run}/tables", "claims")
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["TABLE_NAMES"]
-
 
 def predict_claim_outcome(spark: SparkSession, path: str) -> DataFrame:
     """Train on answered claims and predict the overall status of open ones."""

@@ -2,7 +2,9 @@
 
 The settings that matter at scale are adaptive query execution (runtime
 re-planning, partition coalescing and skew-join splitting), a UTC session
-time zone (feed timestamps are UTC) and no web UI.  On a cluster, set
+time zone (feed timestamps are UTC), a RocksDB state store for the feed
+streams (their deduplication and per-claim state grow with the feeds and
+spill to local disk instead of executor memory) and no web UI.  On a cluster, set
 ``spark.checkpoint.dir`` to shared storage: jobs write their outputs and cut
 lineage there.
 """
@@ -20,6 +22,8 @@ DEFAULTS: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
