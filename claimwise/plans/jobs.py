@@ -217,9 +217,13 @@ def audit_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
 
 def audit_summary(spark: SparkSession, path: str) -> DataFrame:
     """Write every audit's violation rows (one folder per audit), then count them."""
+    from claimwise.plans.parallel import run_all
+
     run = new_run_dir(spark, "audit_summary")
     target = f"{run}/violations"
-    audits.all_violations(_t(spark, path)).write.partitionBy("audit").parquet(target)
+    t = _t(spark, path)
+    run_all([lambda audit=audit, fn=fn: fn(t).write.parquet(f"{target}/audit={audit}")
+             for audit, fn in audits.AUDITS.items()])
     written = spark.read.parquet(target)
     return audits.audit_summary(_t(spark, path), written).select(
         "audit", "table_name", "column_name", "num_violations")
