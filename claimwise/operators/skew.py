@@ -1,0 +1,36 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Rows are often joined back to a per-key summary (one row per claim, say)
+whose key column can be extremely skewed: one claim may hold a third of all
+status rows.  A shuffle join sends all rows of such a key to one task.  Here
+the summary's own row counts pick out the hot keys; those keys (at most
+total rows / ``hot_rows`` of them, so the broadcast is bounded) join through a
+broadcast, map-side, and their rows are removed by a broadcast anti join
+before the ordinary shuffle join handles every other key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key with more rows than this on the large side is joined by broadcast.
+HOT_KEY_ROWS = 1_000_000
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, count_column: str,
+                 how: str = "inner", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``rows.join(per_key, key, how)`` with hot keys split off.
+
+    ``per_key`` has one row per ``key`` and ``count_column``, the number of
+    ``rows`` with that key.  ``how`` is 'inner', 'left' or 'left_semi'.
+    """
+    if how not in ("inner", "left", "left_semi"):
+        raise ValueError(how)
+    hot = per_key.where(F.col(count_column) > hot_rows)
+    cold = per_key.where(~(F.col(count_column) > hot_rows) | F.col(count_column).isNull())
+    hot_keys = hot.select(key)
+    hot_part = rows.join(F.broadcast(hot), key, "inner" if how != "left_semi" else "left_semi")
+    rest = rows.join(F.broadcast(hot_keys), key, "left_anti")
+    cold_part = rest.join(cold, key, how)
+    return hot_part.unionByName(cold_part)

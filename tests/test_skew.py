@@ -1,0 +1,39 @@
+"""Hot keys joined by broadcast give the same rows as a plain join."""
+
+from __future__ import annotations
+
+import os
+
+from claimwise import load_tables
+from claimwise.operators import audits, lifecycle
+from claimwise.operators.skew import join_per_key
+from claimwise.sources.tables import load_feed
+from tests.compare import assert_same_rows
+from tests.conftest import data_root
+
+
+def test_split_join_equals_plain_join(spark):
+    rows = spark.createDataFrame([(1, "a")] * 50 + [(2, "b"), (3, "c"), (None, "d")], "k int, v string")
+    per_key = spark.createDataFrame([(1, 50, "x"), (2, 1, "y"), (4, 0, "z")], "k int, n int, w string")
+    for how in ("inner", "left", "left_semi"):
+        want = rows.join(per_key, "k", how).collect()
+        got = join_per_key(rows, per_key, "k", "n", how, hot_rows=10).collect()
+        assert_same_rows(got, want)
+
+
+def test_lifecycle_with_every_claim_hot_matches_default(spark):
+    path = os.path.join(data_root(), "odd")
+    t = load_tables(spark, path)
+    feed = load_feed(spark, path, "status_feed")
+    hot = lifecycle.apply_status_feed(t, feed, hot_rows=0)
+    cold = lifecycle.apply_status_feed(t, feed)
+    assert_same_rows(hot.approved.collect(), cold.approved.collect())
+    assert_same_rows(hot.tables.service_status.collect(), cold.tables.service_status.collect())
+    assert_same_rows(lifecycle.replay_status_history(t, hot_rows=0).collect(),
+                     lifecycle.replay_status_history(t).collect())
+
+
+def test_primary_key_audit_with_hot_ids(spark):
+    t = load_tables(spark, os.path.join(data_root(), "odd"))
+    ids = t.service_status.select("id")
+    assert_same_rows(audits._shared(ids, "id", hot_rows=0).collect(), audits._shared(ids, "id").collect())
