@@ -98,9 +98,8 @@ def mark_service_finished(t: Tables, service_id: int) -> Tables:
 def finish_claim_services(t: Tables, claim_id: int) -> Tables:
     """Set every status record of every service of one claim to 'finished'.
 
-    This is what the original sample update meant to do ("all services of a
-    claim"); its SQL filtered on one service id instead, which
-    ``mark_service_finished`` reproduces.  Claims are not touched.
+    ``mark_service_finished`` does the same for a single service id.  Claims
+    are not touched: an update fires no approval.
     """
     services = (t.medical_services.where(F.col("claim_id") == F.lit(claim_id))
                 .select(F.col("id").alias("_sid")).distinct().withColumn("_hit", F.lit(True)))

@@ -1,6 +1,6 @@
 """The claim lifecycle: pending seeding, approval on finish, purge on approval.
 
-The original database reacts to single-row writes with three triggers:
+A claims database reacts to single-row writes with three rules:
 
 * a new service gets a 'pending' status row (``seed_pending_status``);
 * after a status row is inserted, its claim is approved when every status row
@@ -8,7 +8,8 @@ The original database reacts to single-row writes with three triggers:
 * after a claim is updated to 'approved', every status row of its services is
   deleted (``purge_approved_statuses``).
 
-Here they are set-based jobs over a batch of changes.  A batch of status rows
+Here they are set-based jobs over a batch of changes, with the same result as
+applying the rows one at a time.  A batch of status rows
 is applied per claim in arrival order without a loop: a claim whose existing
 rows are all finished is approved by its first new row exactly when that row
 is finished, and then the leading run of finished new rows is deleted with

@@ -1,7 +1,8 @@
 """The nineteen reports of the claims database and their corrected readings.
 
-Each report follows the original SQL, including where its comment promised
-something else (noted per report); literals fixed in that SQL are parameters
+Each report keeps its classic definition, including where that definition
+differs from what its title suggests (noted per report, with a sibling that
+gives the intended answer); fixed values of the definitions are parameters
 with the same defaults.  Every report aggregates before it joins, and joins
 the small dimension tables (insurers, hospitals) last, so the shuffles carry
 one row per key instead of one row per joined pair.
@@ -84,7 +85,7 @@ def top_insurer(t: Tables, n: int = 1) -> DataFrame:
 
 
 def monthly_revenue(t: Tables) -> DataFrame:
-    """Revenue by month of submission, computed as the original report does.
+    """Revenue by month of submission, computed from the out_of_pocket view.
 
     Each out_of_pocket row is paired with every claim of its patient and
     ``out_of_pocket + total_covered`` (the patient's all-time claimed amount)
@@ -120,7 +121,7 @@ def monthly_revenue_corrected(t: Tables) -> DataFrame:
 def claims_per_month(t: Tables) -> DataFrame:
     """Claims, answers, claimed and paid amounts per calendar year and month.
 
-    Unlike the original monthly reports, years are kept apart ('YYYY-MM').
+    Unlike the month-of-year reports, years are kept apart ('YYYY-MM').
 
     Columns: year_month, num_claims, num_answered, sum_total, total_paid.
     """
@@ -160,7 +161,7 @@ def top_rejection_reasons(t: Tables, insurer: str | None = None, k: int = 3) ->
     Counts rejected status rows per (insurer_company, service_type, reason),
     ranks reasons within (insurer_company, service_type) by count and keeps
     ranks up to ``k``, ties included; a NULL reason is a reason of its own.
-    The original report fixed one insurer name; ``insurer=None`` keeps all.
+    ``insurer`` keeps one insurer name; ``None`` keeps all.
 
     Columns: insurer_company, service_type, reason, num_rejected, rnk.
     """
@@ -187,7 +188,7 @@ def top_rejection_reasons(t: Tables, insurer: str | None = None, k: int = 3) ->
 def most_rejected_service_types(t: Tables, k: int = 3) -> DataFrame:
     """Service types by number of rejected status records, top ``k`` with ties.
 
-    The original comment speaks of rejection rates, but the SQL ranks counts;
+    It ranks counts of rejections, not rates;
     ``service_type_rejection_rate`` ranks rates.
 
     Columns: service_type, total_rej, rnk.
@@ -413,8 +414,7 @@ def _top_groups(df: DataFrame, n: int) -> DataFrame:
 def top_demographic(t: Tables, n: int = 1) -> DataFrame:
     """The gender and country pair with the most claims.
 
-    The original report counts patient ids after joining claims, so the count
-    is of claims; ``top_demographic_patients`` counts distinct patients.
+    Patient ids are counted after joining claims, so the count is of claims; ``top_demographic_patients`` counts distinct patients.
 
     Columns: num_patient, gender, country.
     """
@@ -474,10 +474,10 @@ def premium_loss_ratio(t: Tables, month: int = 9) -> DataFrame:
 def insurer_month_trend(t: Tables, before: int = 8, after: int = 9) -> DataFrame:
     """Per insurer, total response days of claims submitted in two months.
 
-    The original comment speaks of rejection rates, but the SQL compares the
-    summed response days of the two months (all years merge);
+    It compares the summed response days of the two months (all years merge),
+    not rejection rates;
     ``insurer_rejection_trend`` compares rejection rates.  A month without
-    claims counts 0 when the other month has some, as in the original.
+    claims counts 0 when the other month has some.
 
     Columns: insurer_id, before_days, after_days, status.
     """

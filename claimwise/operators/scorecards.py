@@ -1,8 +1,9 @@
 """Per-entity scorecards for tracking claims, insurers, hospitals and premiums.
 
-These reports extend the original application's functional goals (tracking
-covered amounts per claim, premium payments and response times) with one row
-per claim, insurer, hospital or patient.  Rows repeated exactly in a source
+These reports serve the tracking goals of a claims system (covered amounts
+per claim, premium payments, response times) with one row per claim,
+insurer, hospital or patient, plus follow-up lists for open claims,
+overpayments and unpaid premiums.  Rows repeated exactly in a source
 table count once where the scorecard says "distinct".
 """
 

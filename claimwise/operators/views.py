@@ -1,8 +1,8 @@
 """The four views of the claims database, plus corrected readings.
 
 ``out_of_pocket``, ``partially_covered``, ``per_service`` and
-``patient_claims_summary`` answer exactly as the original SQL views do,
-quirks included; each quirk is named in the docstring.  Aggregates are taken
+``patient_claims_summary`` keep their classic definitions, quirks included;
+each quirk is named in the docstring.  Aggregates are taken
 per claim or per patient *before* joining, so a claim with many payments or
 services (or a patient with many claims) never multiplies rows in a shuffle,
 and Spark combines each hot key map-side.
@@ -48,9 +48,8 @@ def out_of_pocket(t: Tables) -> DataFrame:
 
     ``sum_total`` adds the totals of every claim of the patient, whatever its
     status; ``total_covered`` adds every payment matched to one of those
-    claims rows.  As in the original view, a patient with no matched payment
-    is absent (an inner join of the two sums), although such a patient paid
-    everything out of pocket; ``out_of_pocket_corrected`` keeps them.
+    claims rows.  A patient with no matched payment is absent (an inner join
+    of the two sums), although such a patient paid everything out of pocket; ``out_of_pocket_corrected`` keeps them.
 
     Columns: patient_id, sum_total, total_covered, out_of_pocket.
     """
@@ -122,8 +121,8 @@ def per_service(t: Tables) -> DataFrame:
 def patient_claims_summary(t: Tables) -> DataFrame:
     """Per patient with claims, measures summed over the joined rows.
 
-    The original view joins claims to patients, then LEFT JOINs payments and
-    the out_of_pocket view, and aggregates the product.  Its measures are
+    The view joins claims to patients, then LEFT JOINs payments and the
+    out_of_pocket view, and aggregates the product.  Its measures are
     kept as they come out of that join: ``total_claims`` counts payment rows,
     a claim's total repeats once per payment, the patient's balance repeats
     once per joined row, and ``approval_rate`` (approved rows per payment
