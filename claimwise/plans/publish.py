@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimwise.operators.ingest import flag_tables
 from claimwise.plans.parallel import run_all
+from claimwise.sources.snapshot import write_once
 from claimwise.operators.reports import REPORTS
 from claimwise.operators.views import VIEWS
 from claimwise.sources.tables import Tables, table_path
@@ -39,8 +40,9 @@ def ingest(t: Tables, root: str) -> DataFrame:
 
     Each deduplicated table is flagged once and written once, split by
     outcome; quarantined rows carry ``rules``, the rules they break (kept rows
-    have none).  Writing replaces earlier output at the same ``root``, so
-    rerunning after a stop produces the same snapshot.  Returns (table_name, outcome, num_rows)
+    have none).  A table whose write completed is not written again, so
+    rerunning with the same ``root`` after a stop finishes the same snapshot
+    without deleting anything.  Returns (table_name, outcome, num_rows)
     for every non-empty outcome.
     """
     spark = t.claims.sparkSession
@@ -48,8 +50,8 @@ def ingest(t: Tables, root: str) -> DataFrame:
 
     def write(name: str) -> None:
         outcome = F.when(F.size("rules") == 0, "kept").otherwise("quarantined")
-        (flagged[name].withColumn("outcome", outcome).write.mode("overwrite")
-         .partitionBy("outcome").parquet(table_path(root, name)))
+        write_once(flagged[name].withColumn("outcome", outcome), table_path(root, name),
+                   partition_by=("outcome",))
 
     run_all([lambda name=name: write(name) for name in flagged])
     counts = [spark.read.parquet(table_path(root, name)).groupBy("outcome").count()

@@ -40,6 +40,33 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a completed Spark write (its ``_SUCCESS`` marker) is at ``path``."""
+    return _exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def write_once(df: DataFrame, path: str, name: str | None = None,
+               partition_by: tuple[str, ...] = ()) -> bool:
+    """Write ``df`` to ``path`` unless a completed write is already there.
+
+    Re-running a step after a stop therefore resumes instead of repeating
+    it, and nothing is ever deleted: an interrupted attempt leaves only
+    Spark's ``_temporary`` folder, which readers ignore, so the retry appends
+    the complete output next to it.  Returns whether it wrote.
+    """
+    if committed(df.sparkSession, path):
+        return False
+    out = df
+    if name in LAYOUT:
+        partition_column, sort_columns = LAYOUT[name]
+        out = df.repartitionByRange(F.col(partition_column)).sortWithinPartitions(*sort_columns)
+    writer = out.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return True
+
+
 def write_table(df: DataFrame, path: str, name: str | None = None, mode: str = "errorifexists") -> None:
     """Write one table as Parquet, laid out for its joins when ``name`` is known."""
     out = df

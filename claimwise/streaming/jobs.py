@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimwise.functions import utc_date
 from claimwise.operators import lifecycle
 from claimwise.schema import FEED_SCHEMAS, REJECTED
-from claimwise.sources.snapshot import read_back, write_tables
+from claimwise.sources.snapshot import read_back, write_once, write_tables
 from claimwise.sources.tables import Tables, load_tables
 from claimwise.sources.workspace import new_run_dir
 from claimwise.streaming.feeds import feed_source, read_feed_stream, run_to_end
@@ -67,8 +67,9 @@ def start_rejections_by_day(spark: SparkSession, t: Tables, source: str, result:
     """Count distinct rejected status events per UTC event day and service type.
 
     The service type comes from a static lookup of medical_services.  The
-    aggregate state holds one row per (day, type) and is written whole after
-    every batch, so a replayed batch rewrites the same result.
+    aggregate state holds one row per (day, type); after every batch the whole
+    result is written to ``result/batch=N`` (a replayed batch finds its folder
+    committed and skips it), and ``latest_counts`` reads the newest one.
     """
     events = (read_feed_stream(spark, source, "status_feed", max_files_per_trigger)
               .dropDuplicates(["feed_id"])
@@ -79,7 +80,7 @@ def start_rejections_by_day(spark: SparkSession, t: Tables, source: str, result:
               .agg(F.count(F.lit(1)).alias("num_rejected")))
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+        write_once(batch, f"{result}/batch={batch_id}")
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_counts)
               .option("checkpointLocation", checkpoint))
@@ -92,7 +93,15 @@ def stream_rejections_by_day(spark: SparkSession, path: str) -> DataFrame:
     source = feed_source(spark, path, "status_feed")
     run_to_end(start_rejections_by_day(spark, load_tables(spark, path), source, f"{run}/result",
                                        f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/result").select("event_date", "service_type", "num_rejected")
+    return latest_counts(spark, f"{run}/result")
+
+
+def latest_counts(spark: SparkSession, result: str) -> DataFrame:
+    """The counts written by the newest batch of ``start_rejections_by_day``."""
+    written = spark.read.parquet(result)
+    newest = written.agg(F.max("batch")).scalar()
+    return (written.where(F.col("batch") == newest)
+            .select("event_date", "service_type", "num_rejected"))
 
 
 # ---------------------------------------------------------------- claim upserts
@@ -107,14 +116,15 @@ def start_claim_upserts(spark: SparkSession, source: str, winners: str, checkpoi
     The state is one row per claim: the change with the latest updated_at
     (ties to the higher feed_id), so an older change arriving later never
     overrides a newer one and a redelivery changes nothing.  Each batch writes
-    the claims whose winner changed to its own folder.
+    the claims whose winner changed to its own folder (skipped when a replayed
+    batch finds it already committed).
     """
     updates = read_feed_stream(spark, source, "claim_updates", max_files_per_trigger)
     latest = F.max_by(F.struct(*WINNER_COLUMNS), F.struct("updated_at", "feed_id"))
     state = updates.groupBy("claim_id").agg(latest.alias("_w")).select("_w.*")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{winners}/batch={batch_id}")
+        write_once(batch, f"{winners}/batch={batch_id}")
 
     writer = (state.writeStream.outputMode("update").foreachBatch(land)
               .option("checkpointLocation", checkpoint))
@@ -160,12 +170,12 @@ def start_claim_approvals(spark: SparkSession, t: Tables, source: str, root: str
         earlier = _landed_before(spark, landing, batch_id)
         fresh = accepted if earlier is None else accepted.join(
             earlier.select("feed_id"), "feed_id", "left_anti")
-        fresh.select(*STATUS_FEED_COLUMNS).write.mode("overwrite").parquet(f"{landing}/batch={batch_id}")
+        write_once(fresh.select(*STATUS_FEED_COLUMNS), f"{landing}/batch={batch_id}")
         landed = _landed_before(spark, landing, batch_id + 1)
         touched = lifecycle.claims_of_rows(t, spark.read.parquet(f"{landing}/batch={batch_id}"))
         rows = lifecycle.rows_of_claims(t, landed, touched)
         outcome = lifecycle.status_claim_outcomes(t, rows)
-        outcome.write.mode("overwrite").parquet(f"{root}/outcomes/batch={batch_id}")
+        write_once(outcome, f"{root}/outcomes/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()

@@ -86,3 +86,34 @@ def test_upserts_stream_equals_the_batch_merge(spark, scratch):
     got = streams.claims_after_upserts(t, landed).claims.collect()
     want = lifecycle.merge_claim_updates(t, load_feed(spark, data, "claim_updates")).claims.collect()
     assert_same_rows(got, want)
+
+
+def test_rejection_counts_survive_a_restart(spark, scratch):
+    from claimwise.operators.sqlfiles import reference_sql
+    from tests.compare import duckdb_over
+
+    data = os.path.join(data_root(), "odd")
+    t = load_tables(spark, data)
+    files = split_feed(data, "status_feed", os.path.join(scratch, "parts"))
+    inbox, result = os.path.join(scratch, "inbox"), os.path.join(scratch, "result")
+    checkpoint = os.path.join(scratch, "ckpt")
+    deliver(files, 1, inbox)
+    run_to_end(streams.start_rejections_by_day(spark, t, inbox, result, checkpoint, 1))
+    deliver(files, PARTS, inbox)
+    run_to_end(streams.start_rejections_by_day(spark, t, inbox, result, checkpoint, 1))
+    got = streams.latest_counts(spark, result).collect()
+    want = duckdb_over(data).execute(reference_sql("stream_rejections_by_day")).fetchall()
+    assert_same_rows(got, want)
+
+
+def test_ingest_rerun_resumes_without_rewriting(spark, scratch):
+    from claimwise.plans.publish import ingest
+
+    t = load_tables(spark, os.path.join(data_root(), "odd"))
+    root = os.path.join(scratch, "ingest")
+    first = sorted(tuple(r) for r in ingest(t, root).collect())
+    marker = os.path.join(root, "claims.parquet", "_SUCCESS")
+    stamp = os.path.getmtime(marker)
+    second = sorted(tuple(r) for r in ingest(t, root).collect())
+    assert first == second
+    assert os.path.getmtime(marker) == stamp
