@@ -84,7 +84,7 @@ def top_insurer(t: Tables, n: int = 1) -> DataFrame:
             .limit(n))
 
 
-def monthly_revenue(t: Tables) -> DataFrame:
+def monthly_revenue(t: Tables, corrected: bool = False) -> DataFrame:
     """Revenue by month of submission, computed from the out_of_pocket view.
 
     Each out_of_pocket row is paired with every claim of its patient and
@@ -93,7 +93,11 @@ def monthly_revenue(t: Tables) -> DataFrame:
     ``monthly_revenue_corrected`` sums each claim's own total instead.
 
     Columns: total_revenue, the_month.
+
+    ``corrected=True`` returns ``monthly_revenue_corrected`` instead.
     """
+    if corrected:
+        return monthly_revenue_corrected(t)
     per_month = (t.claims.where(F.col("patient_id").isNotNull())
                  .groupBy("patient_id", _month_text("submitted").alias("the_month"))
                  .agg(F.count(F.lit(1)).alias("claims_in_month")))
@@ -185,14 +189,18 @@ def top_rejection_reasons(t: Tables, insurer: str | None = None, k: int = 3) ->
                     F.col("num_rejected").cast("long").alias("num_rejected"), "rnk"))
 
 
-def most_rejected_service_types(t: Tables, k: int = 3) -> DataFrame:
+def most_rejected_service_types(t: Tables, k: int = 3, corrected: bool = False) -> DataFrame:
     """Service types by number of rejected status records, top ``k`` with ties.
 
     It ranks counts of rejections, not rates;
     ``service_type_rejection_rate`` ranks rates.
 
     Columns: service_type, total_rej, rnk.
+
+    ``corrected=True`` returns ``service_type_rejection_rate`` instead.
     """
+    if corrected:
+        return service_type_rejection_rate(t, k)
     services = t.medical_services.select(F.col("id").alias("service_id"), "service_type")
     statuses = _rejected_statuses(t).select("medical_service_id")
     counted = (statuses.join(services, statuses["medical_service_id"] == services["service_id"])
@@ -235,7 +243,7 @@ def _mean_of_means(group_mean: Column, keep: Column) -> Column:
     return F.round(quotient, 2).cast("double")
 
 
-def delay_by_coverage(t: Tables) -> DataFrame:
+def delay_by_coverage(t: Tables, corrected: bool = False) -> DataFrame:
     """Mean response days of claims whose services do / do not sum to the total.
 
     Groups are (claims.id, claims.total) paired with the claim's services; a
@@ -245,7 +253,11 @@ def delay_by_coverage(t: Tables) -> DataFrame:
     ``delay_by_payment_coverage`` judges by payments.  Always one row.
 
     Columns: avg_partially, avg_totally.
+
+    ``corrected=True`` returns ``delay_by_payment_coverage`` instead.
     """
+    if corrected:
+        return delay_by_payment_coverage(t)
     services = services_by_claim(t)
     claims = (t.claims.where(F.col("id").isNotNull())
               .withColumn("days", days_between("responded", "submitted"))
@@ -332,7 +344,7 @@ def claim_status_counts(t: Tables, year: int = 2024) -> DataFrame:
             .groupBy("overall_status").agg(F.count(F.lit(1)).alias("num_claims")))
 
 
-def finished_claims(t: Tables) -> DataFrame:
+def finished_claims(t: Tables, corrected: bool = False) -> DataFrame:
     """Claims all of whose status records are finished, with their count.
 
     Every status record counts, not just the latest per service, so an old
@@ -340,7 +352,11 @@ def finished_claims(t: Tables) -> DataFrame:
     latest record of each service.  Services without status rows are ignored.
 
     Columns: all_finished, claim_id.
+
+    ``corrected=True`` returns ``finished_claims_latest`` instead.
     """
+    if corrected:
+        return finished_claims_latest(t)
     per_service = (t.service_status.where(F.col("medical_service_id").isNotNull())
                    .groupBy("medical_service_id")
                    .agg(F.count(F.lit(1)).alias("n"),
@@ -411,13 +427,17 @@ def _top_groups(df: DataFrame, n: int) -> DataFrame:
             .select("num_patient", "gender", "country"))
 
 
-def top_demographic(t: Tables, n: int = 1) -> DataFrame:
+def top_demographic(t: Tables, n: int = 1, corrected: bool = False) -> DataFrame:
     """The gender and country pair with the most claims.
 
     Patient ids are counted after joining claims, so the count is of claims; ``top_demographic_patients`` counts distinct patients.
 
     Columns: num_patient, gender, country.
+
+    ``corrected=True`` returns ``top_demographic_patients`` instead.
     """
+    if corrected:
+        return top_demographic_patients(t, n)
     per_patient = t.claims.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n"))
     joined = t.patients.join(per_patient, t.patients["id"] == per_patient["patient_id"])
     counted = (joined.groupBy("country", "gender")
@@ -471,7 +491,7 @@ def premium_loss_ratio(t: Tables, month: int = 9) -> DataFrame:
                     rounded_ratio(F.col("sum_claims"), F.col("amount")).alias("loss_ratio")))
 
 
-def insurer_month_trend(t: Tables, before: int = 8, after: int = 9) -> DataFrame:
+def insurer_month_trend(t: Tables, before: int = 8, after: int = 9, corrected: bool = False) -> DataFrame:
     """Per insurer, total response days of claims submitted in two months.
 
     It compares the summed response days of the two months (all years merge),
@@ -480,7 +500,11 @@ def insurer_month_trend(t: Tables, before: int = 8, after: int = 9) -> DataFrame
     claims counts 0 when the other month has some.
 
     Columns: insurer_id, before_days, after_days, status.
+
+    ``corrected=True`` returns ``insurer_rejection_trend`` instead.
     """
+    if corrected:
+        return insurer_rejection_trend(t, before, after)
     monthly = (t.claims.where(F.month("submitted").isin(before, after))
                .groupBy("insurer_id", F.month("submitted").alias("m"))
                .agg(F.sum(days_between("responded", "submitted")).alias("days")))

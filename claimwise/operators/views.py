@@ -43,7 +43,7 @@ def _claims_with_payments(t: Tables) -> DataFrame:
     return t.claims.join(pay, t.claims["id"] == pay["claim_id"], "left")
 
 
-def out_of_pocket(t: Tables) -> DataFrame:
+def out_of_pocket(t: Tables, corrected: bool = False) -> DataFrame:
     """Per patient: all claim totals minus all payments received.
 
     ``sum_total`` adds the totals of every claim of the patient, whatever its
@@ -52,7 +52,11 @@ def out_of_pocket(t: Tables) -> DataFrame:
     of the two sums), although such a patient paid everything out of pocket; ``out_of_pocket_corrected`` keeps them.
 
     Columns: patient_id, sum_total, total_covered, out_of_pocket.
+
+    ``corrected=True`` returns ``out_of_pocket_corrected`` instead.
     """
+    if corrected:
+        return out_of_pocket_corrected(t)
     joined = _claims_with_payments(t).where(F.col("patient_id").isNotNull())
     per_patient = (joined.groupBy("patient_id")
                    .agg(F.sum("total").alias("sum_total"),
@@ -118,7 +122,7 @@ def per_service(t: Tables) -> DataFrame:
             .select("claim_id", "service_type", "status"))
 
 
-def patient_claims_summary(t: Tables) -> DataFrame:
+def patient_claims_summary(t: Tables, corrected: bool = False) -> DataFrame:
     """Per patient with claims, measures summed over the joined rows.
 
     The view joins claims to patients, then LEFT JOINs payments and the
@@ -134,7 +138,11 @@ def patient_claims_summary(t: Tables) -> DataFrame:
 
     Columns: patient_id, first_name, total_claims, total_claim_amount,
     total_paid, outstanding_balance, approval_rate.
+
+    ``corrected=True`` returns ``patient_claims_summary_corrected`` instead.
     """
+    if corrected:
+        return patient_claims_summary_corrected(t)
     rows = F.greatest(F.coalesce(F.col("num_payments"), F.lit(0)), F.lit(1))
     per_claim = (_claims_with_payments(t).where(F.col("patient_id").isNotNull())
                  .select("patient_id",

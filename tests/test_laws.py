@@ -67,3 +67,17 @@ def test_merging_the_same_feed_twice_changes_nothing(spark):
 def test_corrected_approval_rate_stays_between_0_and_100(spark):
     rates = [r.approval_rate for r in views.patient_claims_summary_corrected(odd(spark)).collect()]
     assert rates and all(0 <= r <= 100 for r in rates)
+
+
+def test_corrected_flag_gives_the_corrected_reading(spark):
+    t = odd(spark)
+    pairs = [(views.out_of_pocket, views.out_of_pocket_corrected),
+             (views.patient_claims_summary, views.patient_claims_summary_corrected),
+             (reports.monthly_revenue, reports.monthly_revenue_corrected),
+             (reports.most_rejected_service_types, reports.service_type_rejection_rate),
+             (reports.delay_by_coverage, reports.delay_by_payment_coverage),
+             (reports.top_demographic, reports.top_demographic_patients),
+             (reports.insurer_month_trend, reports.insurer_rejection_trend),
+             (reports.finished_claims, reports.finished_claims_latest)]
+    for quirky, corrected in pairs:
+        assert_same_rows(quirky(t, corrected=True).collect(), corrected(t).collect())
