@@ -559,7 +559,8 @@ def costliest_services(t: Tables) -> DataFrame:
 def fastest_slowest_hospitals(t: Tables) -> DataFrame:
     """Hospitals whose mean response time is the lowest or the highest.
 
-    Hospitals sharing a name merge; the mean is unrounded and ties stay.
+    Hospitals sharing a name merge; the mean is unrounded and ties stay.  The
+    lowest and highest means are scalar subqueries over the per-name means.
 
     Columns: hospital_name, avg_days.
     """
@@ -569,11 +570,9 @@ def fastest_slowest_hospitals(t: Tables) -> DataFrame:
              .agg((F.sum("day_sum").cast("double") / F.sum("day_count").cast("double"))
                   .alias("avg_days"))
              .where(F.col("avg_days").isNotNull()))
-    # One row per hospital name: the global window spans only that aggregate.
-    everything = Window.partitionBy()
-    return (means.withColumn("lo", F.min("avg_days").over(everything))
-            .withColumn("hi", F.max("avg_days").over(everything))
-            .where((F.col("avg_days") == F.col("lo")) | (F.col("avg_days") == F.col("hi")))
+    lowest = means.select(F.min("avg_days")).scalar()
+    highest = means.select(F.max("avg_days")).scalar()
+    return (means.where((F.col("avg_days") == lowest) | (F.col("avg_days") == highest))
             .select("hospital_name", "avg_days"))
 
 
