@@ -98,11 +98,11 @@ def accept_status_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return distinct.where(F.col("status").isNotNull()), distinct.where(F.col("status").isNull())
 
 
-def _evaluate(t: Tables, batch: DataFrame, order: Column) -> tuple[DataFrame, DataFrame]:
+def _evaluate(t: Tables, batch: DataFrame, order: Column) -> DataFrame:
     """Per-claim outcome of a batch with ``_claim`` attached.
 
-    Returns (per-claim outcome with an ``approved`` flag and the order bound of
-    the deleted leading run, the batch rows with ``_claim``).
+    One row per touched known claim: its batch size, the order of its first
+    and first unfinished new row, its existing rows and an ``approved`` flag.
     """
     runs = _first_runs(batch, order)
     existing = _existing_per_claim(t, runs.select("_claim"))
@@ -112,7 +112,7 @@ def _evaluate(t: Tables, batch: DataFrame, order: Column) -> tuple[DataFrame, Da
                            ~F.coalesce(F.col("blocked"), F.lit(False))
                            & (F.col("first_unfinished").isNull()
                               | (F.col("first_unfinished") > F.col("first_order")))))
-    return outcome, batch
+    return outcome
 
 
 def approve_finished_claims(t: Tables, new_statuses: DataFrame,
@@ -129,7 +129,7 @@ def approve_finished_claims(t: Tables, new_statuses: DataFrame,
     accepted, refused = accept_status_feed(new_statuses)
     checkpoint_root(accepted.sparkSession)
     batch = _with_claim(accepted, t, known_only=True)
-    outcome, _ = _evaluate(t, batch, order)
+    outcome = _evaluate(t, batch, order)
     approved = (outcome.where("approved").select(F.col("_claim").alias("claim_id"), "new_rows")
                 .checkpoint(eager=True))
     statuses = _append_statuses(t, accepted, order)
@@ -175,7 +175,7 @@ def apply_status_feed(t: Tables, feed: DataFrame, order: Column | None = None,
     # The batch (feed-sized) and the per-claim outcome (one row per touched
     # claim) feed three writes; checkpointing them computes each once.
     batch = _with_claim(numbered, t, known_only=True).checkpoint(eager=True)
-    outcome, _ = _evaluate(t, batch, F.col("_order"))
+    outcome = _evaluate(t, batch, F.col("_order"))
     outcome = outcome.checkpoint(eager=True)
     approved = outcome.where("approved")
     bounds = approved.select("_claim", "first_unfinished", "new_rows", F.lit(True).alias("_is_approved"))
@@ -347,7 +347,7 @@ def status_claim_outcomes(t: Tables, accepted: DataFrame, order: Column | None =
     """
     order = order if order is not None else arrival_order()
     batch = _with_claim(accepted.withColumn("_order", order), t, known_only=True)
-    outcome, _ = _evaluate(t, batch, F.col("_order"))
+    outcome = _evaluate(t, batch, F.col("_order"))
     tagged = join_per_key(batch, outcome.select("_claim", "first_unfinished", "new_rows"),
                           "_claim", "new_rows", "inner", hot_rows)
     leading = F.col("first_unfinished").isNull() | (F.col("_order") < F.col("first_unfinished"))
