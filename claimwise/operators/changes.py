@@ -24,8 +24,9 @@ class BatchRefused(ValueError):
 
 def batch_problems(table: str, rows: DataFrame) -> DataFrame:
     """Rows of a batch that break a required column or an allowed-value list."""
-    checks: list[Column] = [F.col(c).isNull() for c in REQUIRED[table] if c in rows.columns]
-    checks += [F.col(c).isNull() for c in REQUIRED[table] if c not in rows.columns]
+    # A required column the batch leaves out is NULL in every row.
+    checks: list[Column] = [F.col(c).isNull() if c in rows.columns else F.lit(True)
+                            for c in REQUIRED[table]]
     for (tab, column), allowed in DOMAINS.items():
         if tab == table and column in rows.columns:
             checks.append(F.col(column).isNotNull() & ~F.col(column).isin(*allowed))

@@ -132,3 +132,15 @@ def test_refused_batch_leaves_patients_unchanged(spark):
                                  "ordinal int, first_name string, last_name string, age int, gender string, country string")
     after = changes.insert_rows(t, "patients", good, ["ordinal"]).patients
     assert sorted((r.id, r.first_name) for r in after.where(F.col("id") > 4).collect()) == [(5, "Ben"), (6, "Ana")]
+
+
+def test_batch_missing_a_required_column_is_refused(spark):
+    t = golden_tables(spark)
+    batch = spark.createDataFrame([(1, "Ana", "Ruiz", 30, "F")],
+                                  "ordinal int, first_name string, last_name string, age int, gender string")
+    assert changes.batch_problems("patients", batch).count() == 1
+    try:
+        changes.insert_rows(t, "patients", batch, ["ordinal"])
+        raise AssertionError("batch without country should be refused")
+    except changes.BatchRefused:
+        pass
