@@ -9,7 +9,8 @@ from claimwise.schema import FEED_SCHEMAS
 from claimwise.sources.tables import table_path
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a folder (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -23,7 +24,7 @@ def feed_source(spark: SparkSession, root: str, name: str) -> str:
     a glob, since a file stream source needs a folder or a pattern.
     """
     path = table_path(root, name)
-    return path if _is_dir(spark, path) else f"{path}*"
+    return path if is_dir(spark, path) else f"{path}*"
 
 
 def read_feed_stream(spark: SparkSession, source: str, name: str,

@@ -19,7 +19,7 @@ from claimwise.schema import FEED_SCHEMAS, REJECTED
 from claimwise.sources.snapshot import read_back, write_once, write_tables
 from claimwise.sources.tables import Tables, load_tables
 from claimwise.sources.workspace import new_run_dir
-from claimwise.streaming.feeds import feed_source, read_feed_stream, run_to_end
+from claimwise.streaming.feeds import feed_source, is_dir, read_feed_stream, run_to_end
 
 
 def _trigger(writer, once: bool):
@@ -183,9 +183,7 @@ def start_claim_approvals(spark: SparkSession, t: Tables, source: str, root: str
 
 def _landed_before(spark: SparkSession, landing: str, batch_id: int) -> DataFrame | None:
     """Rows landed by batches before ``batch_id``, or None if there are none."""
-    from claimwise.streaming.feeds import _is_dir
-
-    if not _is_dir(spark, landing):
+    if not is_dir(spark, landing):
         return None
     landed = spark.read.parquet(landing)
     return landed.where(F.col("batch") < batch_id).drop("batch")
