@@ -337,6 +337,7 @@ def seed_pending_status(spark: SparkSession, path: str, new_services: DataFrame,
 # ---------------------------------------------------------------- lifecycle
 
 def apply_service_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Insert the service feed with fresh ids and pending rows; write rows and refusals."""
     t = _t(spark, path)
     outcome = lifecycle.apply_service_feed(t, load_feed(spark, path, "service_feed"))
     run = new_run_dir(spark, "apply_service_feed")
@@ -351,6 +352,7 @@ def apply_service_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def apply_status_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Apply the status feed with approval and purge; write tables and refusals."""
     t = _t(spark, path)
     outcome = lifecycle.apply_status_feed(t, load_feed(spark, path, "status_feed"))
     run = new_run_dir(spark, "apply_status_feed")
@@ -361,6 +363,7 @@ def apply_status_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def approve_finished_claims(spark: SparkSession, path: str) -> DataFrame:
+    """Append the status feed and approve claims whose rows are all finished."""
     t = _t(spark, path)
     outcome = lifecycle.approve_finished_claims(t, load_feed(spark, path, "status_feed"))
     run = new_run_dir(spark, "approve_finished_claims")
@@ -370,6 +373,7 @@ def approve_finished_claims(spark: SparkSession, path: str) -> DataFrame:
 
 
 def purge_approved_statuses(spark: SparkSession, path: str) -> DataFrame:
+    """Delete status rows of claims the change feed sets to approved; write them."""
     t = _t(spark, path)
     tables, deleted = lifecycle.purge_approved_statuses(t, load_feed(spark, path, "claim_updates"))
     run = new_run_dir(spark, "purge_approved_statuses")
@@ -379,6 +383,7 @@ def purge_approved_statuses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_claim_updates(spark: SparkSession, path: str) -> DataFrame:
+    """Merge the claim change feed (latest change wins) into a new claims snapshot."""
     t = _t(spark, path)
     tables = lifecycle.merge_claim_updates(t, load_feed(spark, path, "claim_updates"))
     run = new_run_dir(spark, "merge_claim_updates")
@@ -395,12 +400,15 @@ def predict_claim_outcome(spark: SparkSession, path: str) -> DataFrame:
 
 
 def open_claims_aging(spark: SparkSession, path: str) -> DataFrame:
+    """Open claims per insurer by days waited since submission."""
     return scorecards.open_claims_aging(_t(spark, path))
 
 
 def payment_overruns(spark: SparkSession, path: str) -> DataFrame:
+    """Claims whose payments add up to more than their total."""
     return scorecards.payment_overruns(_t(spark, path))
 
 
 def premium_arrears(spark: SparkSession, path: str) -> DataFrame:
+    """Patients with an unpaid premium and an open claim."""
     return scorecards.premium_arrears(_t(spark, path))
