@@ -16,6 +16,8 @@ SPACES = " \t\n\x0b\x0c\r"
 
 #: Text bytes that one numpy pass works on; a longer document is a block of its own.
 BLOCK_BYTES = 2_000_000
+#: Texts in a block at most.
+BLOCK_TEXTS = 10_000
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -39,6 +41,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
         while start < len(texts):
             before = total[start - 1] if start else 0
             end = max(start + 1, int(np.searchsorted(total, before + BLOCK_BYTES, side="right")))
+            end = min(end, start + BLOCK_TEXTS)
             yield batch.slice(start, end - start), texts.slice(start, end - start)
             start = end
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimwise.llm.chains import Lanes, forward_backward, lanes
 from claimwise.llm.corpus import map_texts, read_table
+from claimwise.llm.fields import fit, weights_of
 from claimwise.llm.samples import fetched, held_out, sampled
 from claimwise.llm.words import ALPHANUMERIC, Words, find_words
 
@@ -35,11 +36,6 @@ def features(words: Words) -> np.ndarray:
                      for k, (a, b) in enumerate(ranges)], axis=1).astype(np.int32)
 
 
-def weights_of(ids: np.ndarray, table: np.ndarray) -> np.ndarray:
-    score = table[ids].sum(axis=1)
-    return np.exp(score - score.max(axis=1, keepdims=True))
-
-
 def switched(cut: Lanes, rng: np.random.Generator) -> np.ndarray:
     """Words in an order that puts pieces of different texts next to each other."""
     half = np.concatenate([np.stack([cut.start, cut.length // 2], 1),
@@ -50,31 +46,10 @@ def switched(cut: Lanes, rng: np.random.Generator) -> np.ndarray:
 
 
 def train(texts: pa.Array, labels: np.ndarray, n_labels: int, passes: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """The weight table and transition weights, by stochastic gradient ascent on the likelihood."""
-    words = find_words(texts, ALPHANUMERIC)
-    ids, gold = features(words), np.repeat(labels, words.per_text)
-    table, transition = np.zeros((SLOTS, n_labels)), np.zeros((n_labels, n_labels))
-    seen = np.ones(SLOTS)
-    rng, eye = np.random.default_rng(5), np.eye(n_labels)
-    for _ in range(passes):
-        order = switched(lanes(words.first), rng)
-        for chunk in np.array_split(order, max(1, len(order) // 20_000)):
-            if not len(chunk):
-                continue
-            own, right = ids[chunk], gold[chunk]
-            cut = lanes(np.append(np.arange(0, len(chunk), 128), len(chunk)))
-            state, pairs = forward_backward(weights_of(own, table), np.exp(transition), np.ones(n_labels), cut)
-            slope = eye[right] - state
-            rows, each = own.ravel(), own.shape[1]
-            seen += np.bincount(rows, minlength=SLOTS)
-            for label in range(n_labels):
-                table[:, label] += 0.5 * np.bincount(rows, np.repeat(slope[:, label], each), SLOTS) / np.sqrt(seen)
-            inner = np.ones(len(chunk) - 1, bool)
-            inner[127::128] = False
-            true = np.zeros_like(transition)
-            np.add.at(true, (right[:-1][inner], right[1:][inner]), 1.0)
-            transition += 2.0 * (true - pairs) / len(chunk)
-    return table.astype(np.float32), np.exp(transition)
+    """The weight table and transition weights."""
+    words, rng = find_words(texts, ALPHANUMERIC), np.random.default_rng(5)
+    cut = lanes(words.first)
+    return fit(features(words), np.repeat(labels, words.per_text), (switched(cut, rng) for _ in range(passes)), SLOTS, n_labels)
 
 
 def identify(docs: DataFrame, learn_from: DataFrame, sample: int = SAMPLE) -> DataFrame:
