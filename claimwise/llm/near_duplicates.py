@@ -6,8 +6,8 @@ under a shared group.  There, the numbers of shingles per group are a point: an
 R-tree over the points bounds the overlap of two sets by the sum of the
 smaller coordinates, and only pairs that it cannot rule out are compared.
 
-Most of a large family of near copies is joined by comparing everyone with the
-first document under a shared group.  The tree then searches only between
+Most of a large family of near copies is joined by comparing everyone with one
+document, the first under most of its groups.  The tree then searches only between
 documents that are still apart, so the work does not grow with the square of a
 family's size.
 """
@@ -27,7 +27,7 @@ from claimwise.llm.words import NOT_SPACE, find_words, mixed, runs
 from claimwise.sources.workspace import checkpoint_root
 
 #: Coordinates of a point, and points in a leaf of the tree.
-GROUPS, LEAF = 32, 32
+GROUPS, LEAF = 64, 32
 #: Rows under one shared group that a task searches together.
 CHUNK = 4_000
 _BITS = np.uint64(50)
@@ -81,14 +81,16 @@ def points(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.bincount(text * GROUPS + group, minlength=(len(first) - 1) * GROUPS).reshape(-1, GROUPS)
 
 
-def tree_search(point: np.ndarray, label: np.ndarray, percent: int) -> np.ndarray:
+def tree_search(point: np.ndarray, label: np.ndarray, percent: int, best: bool = False) -> np.ndarray:
     """Pairs of rows with different labels that may be similar by their points.
 
+    With ``best``, only the pair of most overlap for every two labels.
+
     The tree's leaves hold neighbours by size and first coordinates.  A leaf is
     left out if even its largest coordinates overlap too little.
     """
     size = point.sum(axis=1)
-    order = np.lexsort([*(point[:, k] // 4 for k in (1, 0)), size])
+    order = np.lexsort([*(point[:, k] // 4 for k in (1, 0)), size]) if len(point) > LEAF else np.arange(len(point))
     leaves = [order[i:i + LEAF] for i in range(0, len(order), LEAF)]
     high = np.stack([point[leaf].max(axis=0) for leaf in leaves])
     low_size, high_size = (np.array([f(size[leaf]) for leaf in leaves]) for f in (np.min, np.max))
@@ -102,18 +104,23 @@ def tree_search(point: np.ndarray, label: np.ndarray, percent: int) -> np.ndarra
             overlap = np.minimum(point[leaf][:, None], point[other][None]).sum(axis=2)
             may = (100 + percent) * overlap >= percent * (size[leaf][:, None] + size[other][None])
             a, b = np.nonzero(may & (label[leaf][:, None] != label[other][None]))
-            found.append(np.stack([leaf[a], other[b]], axis=1))
-    return np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+            found.append(np.stack([leaf[a], other[b], overlap[a, b]], axis=1))
+    pairs = np.concatenate(found) if found else np.zeros((0, 3), np.int64)
+    if best and len(pairs):
+        pairs = pairs[np.argsort(-pairs[:, 2], kind="stable")]
+        pairs = pairs[np.unique(np.sort(label[pairs[:, :2]], axis=1), axis=0, return_index=True)[1]]
+    return pairs[:, :2]
 
 
-def _search(percent: int):
+def _search(percent: int, best: bool):
     """Searches the rows of a partition, sorted by group, about CHUNK rows of whole groups at a time."""
     def pairs(rows: pa.Table) -> pa.RecordBatch:
-        ids, once = np.unique(rows["doc_id"].to_numpy(), return_index=True)
-        label = rows["label"].to_numpy()[once]
-        point = np.array(rows["point"].take(pa.array(once)).to_pylist(), np.int64).reshape(-1, GROUPS)
-        found = ids[tree_search(point, label, percent)].reshape(-1, 2)
-        return pa.RecordBatch.from_arrays([pa.array(found.min(axis=1)), pa.array(found.max(axis=1))], ["a", "b"])
+        ids, label, group = (rows[c].to_numpy() for c in ("doc_id", "label", "group"))
+        point = rows["point"].combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
+        cuts = np.append(0, np.flatnonzero(np.diff(group)) + 1).tolist()
+        found = [tree_search(point[i:j], label[i:j], percent, best) + i for i, j in zip(cuts, [*cuts[1:], len(group)])]
+        both = np.unique(np.sort(ids[np.concatenate(found)], axis=1), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: pa.Table | None = None
@@ -133,14 +140,35 @@ def _search(percent: int):
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar; their points are compared first."""
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"), F.col("point").alias(f"{name}_point"))
-    least = F.aggregate(F.zip_with("a_point", "b_point", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    total = F.size("a_set") + F.size("b_set")
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").where((100 + percent) * least >= percent * total)
+    side = lambda name, what: sets.select(F.col("doc_id").alias(name), F.col(what).alias(f"{name}_{what}"))
+    sums = lambda point: F.aggregate(point, F.lit(0), lambda total, x: total + x)
+    least = sums(F.zip_with("a_point", "b_point", lambda x, y: F.least(x, y)))
+    possible = (pairs.join(side("a", "point"), "a").join(side("b", "point"), "b")
+                .where((100 + percent) * least >= percent * (sums(F.col("a_point")) + sums(F.col("b_point")))).select("a", "b"))
+    both, total = F.size(F.array_intersect("a_shingles", "b_shingles")), F.size("a_shingles") + F.size("b_shingles")
+    return (possible.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
             .where((100 + percent) * both >= percent * total).select("a", "b"))
 
 
+def _still_apart(members: DataFrame, compared: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, group, label, point) of groups with members in several components, sorted by group.
+
+    Every pair still apart has a member outside the group's largest component.
+    Those members go to all parts of a large group, the others to one.
+    """
+    labelled = (members.join(labels, F.col("doc_id") == F.col("node"), "left")
+                .select("group", "doc_id", F.coalesce("component", "doc_id").alias("label")))
+    parts = (labelled.groupBy("group", "label").agg(F.count("*").alias("n"))
+             .groupBy("group").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"),
+                                   F.ceil(F.sum("n") / CHUNK).cast("int").alias("parts")).where("labels > 1"))
+    part = F.when(F.col("label") == F.col("main"), F.array(F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+                  ).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
+    return (labelled.join(parts, "group").withColumn("part", F.explode(part))
+            .select(F.xxhash64("group", "part").alias("group"), "doc_id", "label")
+            .join(compared.select("doc_id", "point"), "doc_id")
+            .repartition("group").sortWithinPartitions("group"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles and component_id.
 
@@ -189,32 +217,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     def whole(carried, texts):
         shingles, first_ = shingle_sets(texts, width)
         cut = pa.array(first_, pa.int32())
-        return [carried[0], pa.ListArray.from_arrays(cut, pa.array(shingles.astype(np.int64))), list(points(shingles, first_))]
+        # Half of the hash tells a pair's shingles apart.
+        short = (shingles >> np.uint64(18)).astype(np.uint32).view(np.int32)
+        return [carried[0], pa.ListArray.from_arrays(cut, pa.array(short)), list(points(shingles, first_))]
 
-    needed = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    compared = (map_texts(needed, whole, "doc_id long, shingles array<long>, point array<int>")
-                .dropDuplicates(["doc_id"]).checkpoint())
+    needed = (docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+              .dropDuplicates(["doc_id"]))
+    compared = map_texts(needed, whole, "doc_id long, shingles array<int>, point array<int>").checkpoint()
 
     hubs = members.groupBy("group").agg(F.min("doc_id").alias("b"))
-    stars = members.join(hubs, "group").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
+    # Everyone is compared with the hub that it shares the most groups with.
+    stars = (members.join(hubs, "group").where("doc_id != b").groupBy("doc_id", "b").agg(F.count("*").alias("n"))
+             .groupBy(F.col("doc_id").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b")))
     links = _verified(stars, compared, percent).checkpoint()
-    labels = components(links)
-
-    labelled = (members.join(labels, F.col("doc_id") == F.col("node"), "left")
-                .select("group", "doc_id", F.coalesce("component", "doc_id").alias("label")))
-    # Under a group, every pair still apart has a member outside the group's
-    # largest component.  Those members go to all of the group's parts.
-    parts = (labelled.groupBy("group", "label").agg(F.count("*").alias("n"))
-             .groupBy("group").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"),
-                                   F.ceil(F.sum("n") / CHUNK).cast("int").alias("parts")).where("labels > 1"))
-    part = F.when(F.col("label") == F.col("main"), F.array(F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
-                  ).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
-    searched = (labelled.join(parts, "group").withColumn("part", F.explode(part))
-                .select(F.xxhash64("group", "part").alias("group"), "doc_id", "label")
-                .join(compared.select("doc_id", "point"), "doc_id")
-                .repartition("group").sortWithinPartitions("group"))
-    pairs = searched.mapInArrow(_search(percent), "a long, b long").distinct()
-    everything = components(links.union(_verified(pairs, compared, percent)))
+    # One pair joins two components, so the best pairs come first.  The second
+    # search is complete, and finds little but components that stay apart.
+    for best in (True, False):
+        pairs = _still_apart(members, compared, components(links)).mapInArrow(_search(percent, best), "a long, b long").distinct()
+        links = links.union(_verified(pairs, compared, percent)).checkpoint()
+    everything = components(links)
 
     component = (nodes.join(everything, nodes["node"] == everything["node"], "left")
                  .select("doc_id", F.coalesce("component", nodes["node"]).alias("component_id")))
