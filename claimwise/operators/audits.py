@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.operators.skew import HOT_KEY_ROWS, join_per_key
 from claimwise.schema import DOMAINS, FOREIGN_KEYS, REQUIRED, TABLE_NAMES, UNIQUE
 from claimwise.sources.tables import Tables
 
@@ -64,14 +63,11 @@ def audit_domains(t: Tables) -> DataFrame:
     return _union(parts)
 
 
-def _shared(df: DataFrame, column: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Rows whose non-NULL ``column`` value occurs in more than one row.
-
-    A value repeated more than ``hot_rows`` times is matched by broadcast.
-    """
+def _shared(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose non-NULL ``column`` value occurs in more than one row."""
     repeated = (df.where(F.col(column).isNotNull()).groupBy(column)
                 .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
-    return join_per_key(df, repeated, column, "_n", "left_semi", hot_rows)
+    return df.join(repeated, column, "left_semi")
 
 
 def audit_primary_keys(t: Tables) -> DataFrame:

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from claimwise.functions import not_exactly
 from claimwise.operators.ids import current_max_id, number_rows
-from claimwise.operators.skew import HOT_KEY_ROWS, join_per_key
 from claimwise.schema import APPROVED, FINISHED, PENDING, SCHEMAS
 from claimwise.sources.tables import Tables
 from claimwise.sources.workspace import checkpoint_root
@@ -154,8 +153,7 @@ def _approve_claims(t: Tables, approved: DataFrame) -> DataFrame:
         else F.col(c) for c in CLAIM_COLUMNS])
 
 
-def apply_status_feed(t: Tables, feed: DataFrame, order: Column | None = None,
-                      hot_rows: int = HOT_KEY_ROWS) -> StatusBatchOutcome:
+def apply_status_feed(t: Tables, feed: DataFrame, order: Column | None = None) -> StatusBatchOutcome:
     """Insert a batch of status rows and apply approval and purge per claim.
 
     Redeliveries (same feed_id) count once and rows with a NULL status are
@@ -165,8 +163,7 @@ def apply_status_feed(t: Tables, feed: DataFrame, order: Column | None = None,
     its existing status rows and the leading run of finished new rows are
     deleted, and the remaining new rows are appended.  ``approved`` lists
     claim_id, new_rows and removed_rows (existing plus new rows deleted).
-    New rows take ids after the current maximum in arrival order.  Claims
-    with more than ``hot_rows`` new rows are joined back by broadcast.
+    New rows take ids after the current maximum in arrival order.
     """
     order = order if order is not None else arrival_order()
     accepted, refused = accept_status_feed(feed)
@@ -179,7 +176,7 @@ def apply_status_feed(t: Tables, feed: DataFrame, order: Column | None = None,
     outcome = outcome.checkpoint(eager=True)
     approved = outcome.where("approved")
     bounds = approved.select("_claim", "first_unfinished", "new_rows", F.lit(True).alias("_is_approved"))
-    tagged = join_per_key(batch, bounds, "_claim", "new_rows", "left", hot_rows)
+    tagged = batch.join(bounds, "_claim", "left")
     leading = F.col("first_unfinished").isNull() | (F.col("_order") < F.col("first_unfinished"))
     purged_new = F.coalesce(F.col("_is_approved"), F.lit(False)) & leading
     removed_new = (tagged.where(purged_new).groupBy("_claim")
@@ -312,7 +309,7 @@ def merge_claim_updates(t: Tables, updates: DataFrame) -> Tables:
     return t.with_table("claims", claims).with_table("service_status", statuses)
 
 
-def replay_status_history(t: Tables, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def replay_status_history(t: Tables) -> DataFrame:
     """Replay every status row in id order through the approval and purge rules.
 
     Starting from no status rows, inserting a claim's rows one by one approves
@@ -325,8 +322,7 @@ def replay_status_history(t: Tables, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     rows = t.service_status.where(F.col("id").isNotNull()).dropDuplicates(["id"])
     with_claim = _with_claim(rows, t, known_only=False).where(F.col("_claim").isNotNull())
     runs = _first_runs(with_claim, F.col("id"))
-    bounded = join_per_key(with_claim, runs.select("_claim", "first_unfinished", "new_rows"),
-                           "_claim", "new_rows", "inner", hot_rows)
+    bounded = with_claim.join(runs.select("_claim", "first_unfinished", "new_rows"), "_claim")
     leading = F.col("first_unfinished").isNull() | (F.col("id") < F.col("first_unfinished"))
     counted = (bounded.groupBy("_claim")
                .agg(F.count(F.lit(1)).alias("n"), F.count_if(leading).alias("deleted_rows")))
@@ -336,8 +332,7 @@ def replay_status_history(t: Tables, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
                           F.col("deleted_rows").cast("long"))
 
 
-def status_claim_outcomes(t: Tables, accepted: DataFrame, order: Column | None = None,
-                          hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def status_claim_outcomes(t: Tables, accepted: DataFrame, order: Column | None = None) -> DataFrame:
     """Per known claim touched by ``accepted`` status rows: approved, removed_rows.
 
     ``accepted`` are distinct, non-NULL-status rows with arrival columns.  The
@@ -348,8 +343,7 @@ def status_claim_outcomes(t: Tables, accepted: DataFrame, order: Column | None =
     order = order if order is not None else arrival_order()
     batch = _with_claim(accepted.withColumn("_order", order), t, known_only=True)
     outcome = _evaluate(t, batch, F.col("_order"))
-    tagged = join_per_key(batch, outcome.select("_claim", "first_unfinished", "new_rows"),
-                          "_claim", "new_rows", "inner", hot_rows)
+    tagged = batch.join(outcome.select("_claim", "first_unfinished", "new_rows"), "_claim")
     leading = F.col("first_unfinished").isNull() | (F.col("_order") < F.col("first_unfinished"))
     removed_new = tagged.where(leading).groupBy("_claim").agg(F.count(F.lit(1)).alias("removed_new"))
     return (outcome.join(removed_new, "_claim", "left")

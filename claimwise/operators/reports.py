@@ -450,7 +450,7 @@ def top_demographic_patients(t: Tables, n: int = 1) -> DataFrame:
 
     Columns: num_patient, gender, country.
     """
-    claimants = t.claims.select(F.col("patient_id"))
+    claimants = t.claims.select("patient_id").distinct()
     with_claims = t.patients.join(claimants, t.patients["id"] == claimants["patient_id"],
                                   "left_semi")
     counted = (with_claims.groupBy("country", "gender")
@@ -535,8 +535,10 @@ def insurer_rejection_trend(t: Tables, before: int = 8, after: int = 9) -> DataF
     def rate(r: str, n: str) -> Column:
         return F.try_divide(F.col(r).cast("double"), F.col(n).cast("double"))
 
+    # Products of counts of a large table pass the range of BIGINT.
+    wide = lambda c: F.col(c).cast("decimal(19,0)")
     improved = ((F.col("nb") > 0) & (F.col("na") > 0)
-                & (F.col("ra") * F.col("nb") < F.col("rb") * F.col("na")))
+                & (wide("ra") * wide("nb") < wide("rb") * wide("na")))
     return counts.select("insurer_id", rate("rb", "nb").alias("before_rate"),
                          rate("ra", "na").alias("after_rate"),
                          F.when(improved, "Improved").otherwise("Not Improved").alias("status"))

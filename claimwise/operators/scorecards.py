@@ -146,7 +146,8 @@ def open_claims_aging(t: Tables) -> DataFrame:
 
     A claim is open while ``responded`` is NULL.  Days are counted up to the
     latest submission date in the table (a scalar subquery, computed once),
-    and fall in the buckets '0-30', '31-90', '91-365' and 'over 365'.
+    and fall in the buckets '0-30', '31-90', '91-365' and 'over 365'.  Exact
+    repeats of a row count once.
 
     Columns: insurer_id, age_bucket, num_open, open_amount.
     """
@@ -155,18 +156,21 @@ def open_claims_aging(t: Tables) -> DataFrame:
     bucket = F.lit("over 365")
     for limit, label in reversed(AGE_BUCKETS):
         bucket = F.when(waited <= limit, F.lit(label)).otherwise(bucket)
-    return (t.claims.where(F.col("responded").isNull() & F.col("submitted").isNotNull())
+    return (t.claims.distinct().where(F.col("responded").isNull() & F.col("submitted").isNotNull())
             .groupBy("insurer_id", bucket.alias("age_bucket"))
             .agg(F.count(F.lit(1)).alias("num_open"), money(F.sum("total")).alias("open_amount")))
 
 
 def payment_overruns(t: Tables) -> DataFrame:
-    """Claims rows whose payments add up to more than the claim total.
+    """Claims whose payments add up to more than the claim total.
+
+    Exact repeats of a payment or a claim count once.
 
     Columns: claim_id, insurer_id, total, total_paid, excess.
     """
-    pay = payments_by_claim(t)
-    joined = t.claims.join(pay, t.claims["id"] == pay["claim_id"])
+    pay = payments_by_claim(t.with_table("payments", t.payments.distinct()))
+    claims = t.claims.distinct()
+    joined = claims.join(pay, claims["id"] == pay["claim_id"])
     return (joined.where(F.col("paid") > F.col("total"))
             .select(F.col("id").alias("claim_id"), "insurer_id", "total",
                     money("paid").alias("total_paid"),
@@ -176,11 +180,13 @@ def payment_overruns(t: Tables) -> DataFrame:
 def premium_arrears(t: Tables) -> DataFrame:
     """Patients with an unpaid premium who also have an open claim.
 
+    Exact repeats of a premium or a claim count once.
+
     Columns: patient_id, num_unpaid, num_open_claims, open_amount.
     """
-    unpaid = (t.premiums.where(F.col("amount").isNull() & F.col("patient_id").isNotNull())
+    unpaid = (t.premiums.distinct().where(F.col("amount").isNull() & F.col("patient_id").isNotNull())
               .groupBy("patient_id").agg(F.count(F.lit(1)).alias("num_unpaid")))
-    open_claims = (t.claims.where(F.col("responded").isNull() & F.col("patient_id").isNotNull())
+    open_claims = (t.claims.distinct().where(F.col("responded").isNull() & F.col("patient_id").isNotNull())
                    .groupBy(F.col("patient_id").alias("cp"))
                    .agg(F.count(F.lit(1)).alias("num_open_claims"), money(F.sum("total")).alias("open_amount")))
     return (unpaid.join(open_claims, unpaid["patient_id"] == open_claims["cp"])

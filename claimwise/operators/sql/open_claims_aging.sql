@@ -2,7 +2,7 @@
 WITH latest AS (SELECT MAX(submitted) AS d FROM claims),
 aged AS (
   SELECT c.insurer_id, c.total, latest.d - c.submitted AS waited
-  FROM claims c, latest WHERE c.responded IS NULL AND c.submitted IS NOT NULL)
+  FROM (SELECT DISTINCT * FROM claims) c, latest WHERE c.responded IS NULL AND c.submitted IS NOT NULL)
 SELECT insurer_id,
        CASE WHEN waited <= 30 THEN '0-30' WHEN waited <= 90 THEN '31-90'
             WHEN waited <= 365 THEN '91-365' ELSE 'over 365' END AS age_bucket,

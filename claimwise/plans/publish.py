@@ -35,38 +35,32 @@ def publish(t: Tables, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+QUARANTINE = "quarantine"
+
+
 def ingest(t: Tables, root: str) -> DataFrame:
-    """Write each table's rows under ``root/<table>.parquet/outcome=kept|quarantined``.
+    """Write the rows that satisfy the rules as a snapshot at ``root``, the others beside it.
 
-    Each deduplicated table is flagged once and written once, split by
-    outcome; quarantined rows carry ``rules``, the rules they break (kept rows
-    have none).  A table whose write completed is not written again, so
-    rerunning with the same ``root`` after a stop finishes the same snapshot
-    without deleting anything.  Returns (table_name, outcome, num_rows)
-    for every non-empty outcome.
+    ``load_tables`` on ``root`` returns the kept rows.  Quarantined rows are
+    under ``root/quarantine`` with ``rules``, the rules they break.  A table
+    whose write completed is not written again, so rerunning with the same
+    ``root`` after a stop finishes the same snapshot without deleting anything.
+    Returns (table_name, outcome, num_rows) for every non-empty outcome.
     """
     spark = t.claims.sparkSession
     flagged = flag_tables(t)
+    places = {"kept": root, "quarantined": f"{root}/{QUARANTINE}"}
 
     def write(name: str) -> None:
-        outcome = F.when(F.size("rules") == 0, "kept").otherwise("quarantined")
-        write_once(flagged[name].withColumn("outcome", outcome), table_path(root, name),
-                   partition_by=("outcome",))
+        rows, good = flagged[name].persist(), F.size("rules") == 0
+        try:
+            write_once(rows.where(good).drop("rules"), table_path(places["kept"], name), name)
+            write_once(rows.where(~good), table_path(places["quarantined"], name))
+        finally:
+            rows.unpersist()
 
     run_all([lambda name=name: write(name) for name in flagged])
-    counts = [spark.read.parquet(table_path(root, name)).groupBy("outcome").count()
-              .select(F.lit(name).alias("table_name"), "outcome", F.col("count").alias("num_rows"))
-              for name in flagged]
+    counts = [spark.read.parquet(table_path(place, name)).groupBy().count()
+              .select(F.lit(name).alias("table_name"), F.lit(outcome).alias("outcome"), F.col("count").alias("num_rows"))
+              for name in flagged for outcome, place in places.items()]
     return reduce(DataFrame.unionByName, counts).where(F.col("num_rows") > 0)
-
-
-def _published_counts_sql() -> str:
-    from claimwise.operators.sqlfiles import reference_sql
-
-    parts = [f"SELECT '{name}' AS report_name, COUNT(*) AS num_rows FROM (\n{reference_sql(name)}\n)"
-             for name in PUBLISHED]
-    return "\nUNION ALL\n".join(parts)
-
-
-# Rows of every published view and report, stated with their reference SQL.
-PUBLISH_REPORTS_SQL = _published_counts_sql()

@@ -3,8 +3,8 @@
 A snapshot is a folder with one Parquet folder per table, readable again with
 ``load_tables``.  Each table is range-partitioned and sorted on the columns
 the reports join and filter on, so Parquet min/max statistics let scans skip
-row groups: claims by submission date and status, services by claim, status
-rows by service and status, payments by claim, premiums by patient.  Rows are
+row groups: claims by submission date, services by claim, status
+rows by service, payments by claim, premiums by patient.  Rows are
 written unchanged, repeats and bad values included.
 """
 
@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 from claimwise.schema import SCHEMAS, TABLE_NAMES
 from claimwise.sources.tables import Tables, load_tables, table_path
 
-# (range-partition column, sort columns within each file) per table.
-LAYOUT: dict[str, tuple[str, tuple[str, ...]]] = {
-    "patients": ("id", ("id",)),
-    "insurers": ("id", ("id",)),
-    "hospitals": ("id", ("id",)),
-    "claims": ("submitted", ("submitted", "overall_status", "id")),
-    "medical_services": ("claim_id", ("claim_id", "id")),
-    "service_status": ("medical_service_id", ("medical_service_id", "status", "id")),
-    "payments": ("claim_id", ("claim_id", "id")),
-    "premiums": ("patient_id", ("patient_id", "id")),
+# Columns that each table is range-partitioned and sorted on.  The last one
+# tells rows of a very frequent claim or day apart, so that they are split too.
+LAYOUT: dict[str, tuple[str, ...]] = {
+    "patients": ("id",),
+    "insurers": ("id",),
+    "hospitals": ("id",),
+    "claims": ("submitted", "id"),
+    "medical_services": ("claim_id", "id"),
+    "service_status": ("medical_service_id", "id"),
+    "payments": ("claim_id", "id"),
+    "premiums": ("patient_id", "id"),
 }
 
 
@@ -58,8 +59,7 @@ def write_once(df: DataFrame, path: str, name: str | None = None,
         return False
     out = df
     if name in LAYOUT:
-        partition_column, sort_columns = LAYOUT[name]
-        out = df.repartitionByRange(F.col(partition_column)).sortWithinPartitions(*sort_columns)
+        out = df.repartitionByRange(*LAYOUT[name]).sortWithinPartitions(*LAYOUT[name])
     writer = out.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -71,8 +71,7 @@ def write_table(df: DataFrame, path: str, name: str | None = None, mode: str = "
     """Write one table as Parquet, laid out for its joins when ``name`` is known."""
     out = df
     if name in LAYOUT:
-        partition_column, sort_columns = LAYOUT[name]
-        out = df.repartitionByRange(F.col(partition_column)).sortWithinPartitions(*sort_columns)
+        out = df.repartitionByRange(*LAYOUT[name]).sortWithinPartitions(*LAYOUT[name])
     out.write.mode(mode).parquet(path)
 
 

@@ -6,7 +6,8 @@ import pytest
 
 from claimwise.operators.sqlfiles import reference_sql
 from claimwise.plans import jobs
-from claimwise.plans.publish import PUBLISH_REPORTS_SQL
+from claimwise import load_tables
+from claimwise.plans.publish import PUBLISHED, ingest
 from claimwise.streaming import jobs as streams
 from tests.compare import compare_with_sql
 
@@ -40,4 +41,13 @@ def test_job_matches_reference_sql(spark, data_dir, name):
 
 
 def test_publish_reports_counts(spark, data_dir):
-    compare_with_sql(jobs.publish_reports(spark, data_dir), data_dir, PUBLISH_REPORTS_SQL)
+    tables = load_tables(spark, data_dir)
+    got = {r.report_name: r.num_rows for r in jobs.publish_reports(spark, data_dir).collect()}
+    assert got == {name: report(tables).count() for name, report in PUBLISHED.items()}
+
+
+def test_ingested_tables_load_as_exactly_the_kept_rows(spark, data_dir, scratch):
+    root = f"{scratch}/tables"
+    counted = {(r.table_name, r.outcome): r.num_rows for r in ingest(load_tables(spark, data_dir), root).collect()}
+    for name, table in load_tables(spark, root).items():
+        assert table.count() == counted.get((name, "kept"), 0)

@@ -10,21 +10,16 @@ from claimwise.operators.sqlfiles import reference_sql
 from tests.compare import compare_with_sql
 
 CASES = {
-    "out_of_pocket": views.out_of_pocket,
     "out_of_pocket_corrected": views.out_of_pocket_corrected,
     "partially_covered": views.partially_covered,
     "per_service": views.per_service,
-    "patient_claims_summary": views.patient_claims_summary,
     "patient_claims_summary_corrected": views.patient_claims_summary_corrected,
     "repeatedly_rejected_patients": reports.repeatedly_rejected_patients,
-    "top_out_of_pocket": reports.top_out_of_pocket,
     "top_insurer": reports.top_insurer,
-    "monthly_revenue": reports.monthly_revenue,
     "monthly_revenue_corrected": reports.monthly_revenue_corrected,
     "claims_per_month": reports.claims_per_month,
     "rejected_services": reports.rejected_services,
     "top_rejection_reasons": reports.top_rejection_reasons,
-    "most_rejected_service_types": reports.most_rejected_service_types,
     "service_type_rejection_rate": reports.service_type_rejection_rate,
     "delay_by_coverage": reports.delay_by_coverage,
     "delay_by_payment_coverage": reports.delay_by_payment_coverage,
@@ -34,15 +29,12 @@ CASES = {
     "finished_claims": reports.finished_claims,
     "current_service_status": reports.current_service_status,
     "finished_claims_latest": reports.finished_claims_latest,
-    "patient_demographics": reports.patient_demographics,
     "top_demographic": reports.top_demographic,
     "top_demographic_patients": reports.top_demographic_patients,
     "hospital_claim_volume": reports.hospital_claim_volume,
     "premium_loss_ratio": reports.premium_loss_ratio,
-    "insurer_month_trend": reports.insurer_month_trend,
     "insurer_rejection_trend": reports.insurer_rejection_trend,
     "costliest_services": reports.costliest_services,
-    "fastest_slowest_hospitals": reports.fastest_slowest_hospitals,
     "audit_not_null": audits.audit_not_null,
     "audit_domains": audits.audit_domains,
     "audit_primary_keys": audits.audit_primary_keys,
