@@ -10,6 +10,8 @@ written unchanged, repeats and bad values included.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +36,14 @@ class SnapshotExists(FileExistsError):
     """The snapshot location is already in use."""
 
 
+def _located(spark: SparkSession, path: str):
+    """The path and its file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _located(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
@@ -51,19 +57,25 @@ def write_once(df: DataFrame, path: str, name: str | None = None,
     """Write ``df`` to ``path`` unless a completed write is already there.
 
     Re-running a step after a stop therefore resumes instead of repeating
-    it, and nothing is ever deleted: an interrupted attempt leaves only
-    Spark's ``_temporary`` folder, which readers ignore, so the retry appends
-    the complete output next to it.  Returns whether it wrote.
+    it.  Every attempt writes to a folder of its own beside ``path``, whose
+    name readers ignore, and gets its final name once it is complete.  So a
+    stop at any moment leaves either no result or the whole one, and nothing
+    is ever deleted.  The file system must rename folders in one step, as HDFS
+    and local disks do.  Returns whether it wrote.
     """
-    if committed(df.sparkSession, path):
+    spark, path = df.sparkSession, path.rstrip("/")
+    if committed(spark, path):
         return False
+    if _exists(spark, path):
+        raise SnapshotExists(f"{path} holds files of an unfinished write")
     out = df
     if name in LAYOUT:
         out = df.repartitionByRange(*LAYOUT[name]).sortWithinPartitions(*LAYOUT[name])
-    writer = out.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    attempt = f"{path.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"
+    out.write.parquet(attempt, partitionBy=list(partition_by) or None)
+    source, fs = _located(spark, attempt)
+    if not fs.rename(source, _located(spark, path)[0]):
+        raise OSError(f"could not rename {attempt} to {path}")
     return True
 
 

@@ -10,10 +10,12 @@ filters into the Parquet reader for every query built on them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from claimwise.plans.parallel import run_all
 from claimwise.schema import FEED_SCHEMAS, SCHEMAS, TABLE_NAMES
 
 
@@ -43,19 +45,19 @@ def read_table(spark: SparkSession, path: str, name: str,
                schema: T.StructType) -> DataFrame:
     """Scan one table with its declared schema, failing on a mismatch.
 
-    Only the Parquet footer is read to check the schema; the data scan stays
-    lazy and columnar.
+    Every part file is checked on every call, since files may be added or
+    replaced in between.  This reads one footer per file, several at a time;
+    the data scan stays lazy and columnar.
     """
-    if path not in _CHECKED:
-        _check_columns(name, spark.read.parquet(path).schema, schema)
-        _CHECKED.add(path)
+    stored = spark.read.parquet(path)
+    _check_columns(name, stored.schema, schema)
+    files = [unquote(file) for file in stored.inputFiles()]
+    if len(files) > 1:
+        run_all([lambda file=file: _check_columns(f"{name} ({file})", spark.read.option("basePath", path).parquet(file).schema, schema)
+                 for file in files])
     return spark.read.schema(schema).parquet(path)
 
 
-# Paths whose stored schema was already checked in this process.
-_CHECKED: set[str] = set()
-
-
 class Tables:
     """The eight claims tables as lazy DataFrames.
 

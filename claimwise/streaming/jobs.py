@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from claimwise.functions import utc_date
@@ -150,6 +151,7 @@ def stream_claim_upserts(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- claim approvals
 
 STATUS_FEED_COLUMNS = [f.name for f in FEED_SCHEMAS["status_feed"].fields]
+LANDED_SCHEMA = T.StructType([*FEED_SCHEMAS["status_feed"].fields, T.StructField("batch", T.IntegerType())])
 
 
 def start_claim_approvals(spark: SparkSession, t: Tables, source: str, root: str, checkpoint: str,
@@ -182,10 +184,13 @@ def start_claim_approvals(spark: SparkSession, t: Tables, source: str, root: str
 
 
 def _landed_before(spark: SparkSession, landing: str, batch_id: int) -> DataFrame | None:
-    """Rows landed by batches before ``batch_id``, or None if there are none."""
+    """Rows landed by batches before ``batch_id``, or None before the first write.
+
+    The declared schema lets it read a folder in which no batch was completed.
+    """
     if not is_dir(spark, landing):
         return None
-    landed = spark.read.parquet(landing)
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(landing)
     return landed.where(F.col("batch") < batch_id).drop("batch")
 
 

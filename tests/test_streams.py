@@ -72,6 +72,12 @@ def test_approvals_stream_equals_the_batch_job(spark, scratch):
     assert_same_rows(got, want.select("claim_id", "removed_rows").collect())
 
 
+def test_approvals_restart_when_no_batch_was_completed(spark, scratch):
+    # What a stop during the first batch leaves behind.
+    spark.range(1).write.parquet(os.path.join(scratch, "landing", "_attempt-stopped"))
+    assert streams._landed_before(spark, os.path.join(scratch, "landing"), 1).count() == 0
+
+
 def test_upserts_stream_equals_the_batch_merge(spark, scratch):
     data = os.path.join(data_root(), "odd")
     t = load_tables(spark, data)

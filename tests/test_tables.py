@@ -12,7 +12,8 @@ from claimwise import load_tables
 from claimwise.plans import jobs
 from claimwise.plans.catalog import register_views
 from claimwise.schema import SCHEMAS, TABLE_NAMES
-from claimwise.sources.snapshot import write_snapshot
+from claimwise.sources import snapshot
+from claimwise.sources.snapshot import write_once, write_snapshot
 from claimwise.sources.tables import SchemaMismatch, table_path
 from tests.conftest import data_root
 
@@ -59,6 +60,34 @@ def test_mistyped_or_missing_column_is_refused(spark, scratch):
         load_tables(spark, scratch).payments
 
 
+def test_every_part_file_is_checked_on_every_load(spark, scratch):
+    payments = load_tables(spark, os.path.join(data_root(), "sf0.001")).payments
+    path = table_path(os.path.join(scratch, "a folder"), "payments")
+    payments.coalesce(1).write.parquet(path)
+    payments.coalesce(1).write.mode("append").parquet(path)
+    assert load_tables(spark, os.path.dirname(path)).payments.count() == 2 * payments.count()
+    payments.drop("covered_amount").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="covered_amount"):
+        load_tables(spark, os.path.dirname(path)).payments
+
+
+def test_write_stopped_before_its_end_leaves_no_rows_behind(spark, scratch, monkeypatch):
+    rows, path, located = spark.range(10), os.path.join(scratch, "result"), snapshot._located
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    # Stopped when all files are written but the result does not have its name yet.
+    with monkeypatch.context() as patched:
+        patched.setattr(snapshot, "_located", lambda session, p: stop() if "_attempt-" in p else located(session, p))
+        with pytest.raises(KeyboardInterrupt):
+            write_once(rows, path)
+    assert spark.read.schema("id long").parquet(scratch).count() == 0
+    assert write_once(rows, path) and spark.read.parquet(path).count() == 10
+    # Stopped after that: the result is complete, and a rerun leaves it alone.
+    assert not write_once(rows, path) and spark.read.parquet(path).count() == 10
+
+
 def test_snapshot_round_trip_keeps_rows_and_types(spark, scratch):
     t = load_tables(spark, os.path.join(data_root(), "odd"))
     back = write_snapshot(t, os.path.join(scratch, "snap"))
