@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.llm.corpus import map_texts, read_table
-from claimwise.llm.words import ALPHANUMERIC, find_words
+from claimwise.llm.words import ALPHANUMERIC, distinct, find_words
 
 WINDOW = 13
 #: Benchmark characters that are sent to the executors at once.
@@ -62,8 +62,8 @@ def matches(texts: pa.Array, suffixes: tuple[np.ndarray, np.ndarray, np.ndarray]
     n, width = len(words.starts), queries.shape[1]
     own = words.hashes()
     text_end = np.repeat(words.first[1:], words.per_text)
-    single = np.unique(queries[lengths == 1, 0])
-    pairs = np.unique(queries[lengths > 1, 0] * np.uint64(3) + queries[lengths > 1, 1])
+    single = distinct(queries[lengths == 1, 0])
+    pairs = distinct(queries[lengths > 1, 0] * np.uint64(3) + queries[lengths > 1, 1])
     following = np.append(own[1:], np.uint64(0))
     start = np.flatnonzero(np.isin(own * np.uint64(3) + following, pairs) | np.isin(own, single))
     padded = np.concatenate([own, np.zeros(width, np.uint64)])

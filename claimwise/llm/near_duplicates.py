@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 
 from claimwise.llm.components import components
 from claimwise.llm.corpus import map_texts, read_table
-from claimwise.llm.words import NOT_SPACE, find_words, mixed, runs
+from claimwise.llm.words import NOT_SPACE, distinct, find_words, mixed, runs
 from claimwise.sources.workspace import checkpoint_root
 
 #: Coordinates of a point, and points in a leaf of the tree.
 GROUPS, LEAF = 64, 32
 #: Rows under one shared group that a task searches together.
 CHUNK = 4_000
+#: Bits (as a power of two) of the map that tells which documents to read again, at most 8 MB.
+MAP_BITS = 26
 _BITS = np.uint64(50)
 _MASK = np.uint64((1 << 50) - 1)
 
@@ -39,7 +41,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     words = find_words(texts, NOT_SPACE)
     hashes, at = runs(words.hashes(), words.first, width)
     text = np.searchsorted(words.first, at, side="right").astype(np.uint64) - np.uint64(1)
-    both = np.unique((text << _BITS) | (hashes >> np.uint64(14)))
+    both = distinct((text << _BITS) | (hashes >> np.uint64(14)))
     return both & _MASK, np.searchsorted(both, np.arange(len(texts) + 1, dtype=np.uint64) << _BITS)
 
 
@@ -150,25 +152,46 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where((100 + percent) * both >= percent * total).select("a", "b"))
 
 
-def _still_apart(members: DataFrame, compared: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, group, label, point) of groups with members in several components, sorted by group.
+def _mixed_groups(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """(group, doc_id, label, main, parts) of the groups with members in several components.
 
-    Every pair still apart has a member outside the group's largest component.
-    Those members go to all parts of a large group, the others to one.
+    main is the group's largest component, parts the number of searches it is dealt into.
     """
     labelled = (members.join(labels, F.col("doc_id") == F.col("node"), "left")
                 .select("group", "doc_id", F.coalesce("component", "doc_id").alias("label")))
     parts = (labelled.groupBy("group", "label").agg(F.count("*").alias("n"))
              .groupBy("group").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"),
-                                   F.ceil(F.sum("n") / CHUNK).cast("int").alias("parts")).where("labels > 1"))
+                                   F.ceil(F.sum("n") / CHUNK).cast("int").alias("parts")).where("labels > 1").drop("labels"))
+    return labelled.join(parts, "group")
+
+
+def _still_apart(groups: DataFrame, compared: DataFrame) -> DataFrame:
+    """(doc_id, group, label, point) of every search, sorted by group.
+
+    Every pair still apart has a member outside the group's largest component.
+    Those members go to all parts of a large group, the others to one.
+    """
     part = F.when(F.col("label") == F.col("main"), F.array(F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
                   ).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
-    return (labelled.join(parts, "group").withColumn("part", F.explode(part))
+    return (groups.withColumn("part", F.explode(part))
             .select(F.xxhash64("group", "part").alias("group"), "doc_id", "label")
             .join(compared.select("doc_id", "point"), "doc_id")
             .repartition("group").sortWithinPartitions("group"))
 
 
+def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with these distinct ids.
+
+    A map of hashed ids, of bounded size, is broadcast so that few other texts are shuffled.
+    A semi-join would be moved before the map's join, and shuffle them all.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << MAP_BITS))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
+    marked = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    likely = docs.join(F.broadcast(marked), word == F.col("word")).where(F.col("bits").bitwiseAND(bit) != 0)
+    return likely.select(docs.columns).join(ids, "doc_id")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles and component_id.
 
@@ -221,8 +244,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         short = (shingles >> np.uint64(18)).astype(np.uint32).view(np.int32)
         return [carried[0], pa.ListArray.from_arrays(cut, pa.array(short)), list(points(shingles, first_))]
 
-    needed = (docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-              .dropDuplicates(["doc_id"]))
+    needed = _only(docs.select("doc_id", "text"), members.select("doc_id").distinct()).dropDuplicates(["doc_id"])
     compared = map_texts(needed, whole, "doc_id long, shingles array<int>, point array<int>").checkpoint()
 
     hubs = members.groupBy("group").agg(F.min("doc_id").alias("b"))
@@ -233,7 +255,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # One pair joins two components, so the best pairs come first.  The second
     # search is complete, and finds little but components that stay apart.
     for best in (True, False):
-        pairs = _still_apart(members, compared, components(links)).mapInArrow(_search(percent, best), "a long, b long").distinct()
+        members = _mixed_groups(members.select("group", "doc_id"), components(links)).checkpoint()
+        pairs = _still_apart(members, compared).mapInArrow(_search(percent, best), "a long, b long").distinct()
         links = links.union(_verified(pairs, compared, percent)).checkpoint()
     everything = components(links)
 

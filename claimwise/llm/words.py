@@ -43,6 +43,12 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order; sorting long arrays of hashes is far faster than ``np.unique``'s hash table."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 @dataclass
 class Words:
     """data: all bytes; starts, ends: of each word in data; first: for each text its first word, and the number of words."""
