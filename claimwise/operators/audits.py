@@ -75,7 +75,9 @@ def audit_primary_keys(t: Tables) -> DataFrame:
     parts = []
     for table in TABLE_NAMES:
         ids = t.table(table).select("id")
-        bad = _shared(ids, "id").unionAll(ids.where(F.col("id").isNull()))
+        repeated = ids.groupBy(F.col("id").alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        # One join serves both cases: a NULL id matches nothing, and stays.
+        bad = ids.join(repeated, ids["id"] == repeated["_key"], "left").where("id IS NULL OR _key IS NOT NULL")
         parts.append(_violations(bad, table, "id", F.col("id")))
     return _union(parts)
 

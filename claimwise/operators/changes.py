@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from claimwise.functions import ascii_lower
 from claimwise.operators.ids import assign_ids
-from claimwise.schema import DOMAINS, FINISHED, REQUIRED, SCHEMAS
+from claimwise.schema import DOMAINS, FINISHED, REQUIRED, SCHEMAS, UNIQUE
 from claimwise.sources.tables import Tables
 
 
 class BatchRefused(ValueError):
-    """A batch of new rows breaks a NOT NULL column or an allowed-value list."""
+    """New or changed rows break a NOT NULL column, an allowed-value list or a unique name."""
 
 
 def batch_problems(table: str, rows: DataFrame) -> DataFrame:
@@ -33,13 +33,24 @@ def batch_problems(table: str, rows: DataFrame) -> DataFrame:
     return rows.where(reduce(lambda a, b: a | b, checks))
 
 
+def taken_names(t: Tables, table: str, rows: DataFrame) -> DataFrame:
+    """(name) of a batch's unique names that occur twice in it or that the table already has."""
+    found = []
+    for column in [c for tab, c in UNIQUE if tab == table and c in rows.columns]:
+        names = rows.groupBy(F.col(column).alias("name")).agg(F.count(F.lit(1)).alias("n")).where("name IS NOT NULL")
+        present = t.table(table).select(F.col(column).alias("name"))
+        found += [names.where("n > 1").select("name"), names.select("name").join(present, "name", "left_semi")]
+    return reduce(DataFrame.unionAll, found) if found else rows.sparkSession.createDataFrame([], "name string")
+
+
 def insert_rows(t: Tables, table: str, rows: DataFrame, order_by: list[str | Column]) -> Tables:
     """Append a batch of rows with fresh ids, refusing it whole if any row is bad.
 
     ``rows`` carries the table's columns without ``id`` (omitted columns become
     NULL) plus whatever ``order_by`` needs; ids follow the table's current
     maximum in that order.  Raises ``BatchRefused`` when any row has a NULL in
-    a required column or a value outside its allowed list.
+    a required column, a value outside its allowed list, or a name that must be
+    unique and is taken.
     """
     schema = SCHEMAS[table]
     columns = [f.name for f in schema.fields if f.name != "id"]
@@ -48,19 +59,35 @@ def insert_rows(t: Tables, table: str, rows: DataFrame, order_by: list[str | Col
                          *[c for c in rows.columns if c not in columns])
     if batch_problems(table, filled).limit(1).count() > 0:
         raise BatchRefused(f"batch for {table} breaks a NOT NULL column or allowed value")
+    if any(tab == table for tab, _ in UNIQUE) and taken_names(t, table, filled).limit(1).count() > 0:
+        raise BatchRefused(f"batch for {table} repeats a name that must be unique")
     numbered = assign_ids(t.table(table), filled, order_by)
     appended = t.table(table).unionByName(numbered.select(*[f.name for f in schema.fields]))
     return t.with_table(table, appended)
 
 
+def _refused(table: str, column: str, value: Column | object) -> list[Column]:
+    """Conditions under which ``column`` may not take ``value``; a constant that fits has none."""
+    allowed, required = DOMAINS.get((table, column)), column in REQUIRED.get(table, ())
+    if not isinstance(value, Column):
+        bad = required if value is None else allowed is not None and value not in allowed
+        return [F.lit(True)] if bad else []
+    return ([value.isNull()] if required else []) + ([F.coalesce(~value.isin(*allowed), F.lit(False))] if allowed else [])
+
+
 def update_where(t: Tables, table: str, condition: Column, values: dict[str, Column | object]) -> Tables:
     """Set ``values`` on the rows of ``table`` where ``condition`` is true.
 
     Rows where the condition is false or NULL are unchanged.  An update fires
-    no lifecycle rule by itself.
+    no lifecycle rule by itself.  Raises ``BatchRefused`` when a changed row
+    would get a NULL in a required column or a value outside its allowed list.
     """
     df = t.table(table)
     hit = F.coalesce(condition, F.lit(False))
+    refused = [check for column, value in values.items() for check in _refused(table, column, value)]
+    if refused and df.where(hit & reduce(lambda a, b: a | b, refused)).limit(1).count() > 0:
+        raise BatchRefused(f"update of {table} breaks a NOT NULL column or allowed value")
+
     def new_value(column: str) -> Column:
         value = values[column]
         value = value if isinstance(value, Column) else F.lit(value)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimwise.operators import audits, changes, lifecycle, reports
@@ -144,3 +145,31 @@ def test_batch_missing_a_required_column_is_refused(spark):
         raise AssertionError("batch without country should be refused")
     except changes.BatchRefused:
         pass
+
+
+def test_taken_hospital_names_are_refused(spark):
+    t = golden_tables(spark, hospitals="1,North")
+    for names in (["North"], ["South", "South"]):
+        batch = spark.createDataFrame(list(enumerate(names)), "ordinal int, hospital_name string")
+        with pytest.raises(changes.BatchRefused):
+            changes.insert_rows(t, "hospitals", batch, ["ordinal"])
+    batch = spark.createDataFrame([(1, "South"), (2, "north")], "ordinal int, hospital_name string")
+    assert changes.insert_rows(t, "hospitals", batch, ["ordinal"]).hospitals.count() == 3
+
+
+def test_updates_keep_allowed_values_and_required_columns(spark):
+    t = golden_tables(spark, patients="1,Ana,A,F,1,X\n2,Ben,B,M,1,X")
+    everyone, nobody = F.col("id") > 0, F.col("id") > 9
+    for values in ({"gender": "X"}, {"gender": None}, {"gender": F.lower("gender")}, {"country": F.lit(None).cast("string")}):
+        with pytest.raises(changes.BatchRefused):
+            changes.update_where(t, "patients", everyone, values)
+        assert changes.update_where(t, "patients", nobody, values).patients.count() == 2
+    changed = changes.update_where(t, "patients", F.col("id") == 1, {"gender": "M", "age": F.col("age") + 1}).patients
+    assert sorted((r.id, r.gender, r.age) for r in changed.collect()) == [(1, "M", 2), (2, "M", 1)]
+
+
+def test_key_audit_keeps_every_copy_and_missing_id(spark):
+    t = golden_tables(spark, patients="1,A,A,F,1,X\n1,B,B,M,1,X\n2,C,C,M,1,X\n,D,D,M,1,X\n,E,E,M,1,X")
+    found = audits.audit_primary_keys(t).where("table_name = 'patients'").collect()
+    assert sorted((r.row_id or 0, r.value) for r in found if r.value) == [(1, "1"), (1, "1")]
+    assert sum(r.row_id is None for r in found) == 2
