@@ -2,7 +2,9 @@
 
 Hashed shingles are dealt into groups.  Two similar sets differ in so few
 shingles that at least one group is the same in both, so documents only meet
-under a shared group.  There, the numbers of shingles per group are a point: an
+under a shared group.  Small sets could leave the equal group empty; they meet
+under single shingles, the first in hash order, of which similar sets share one.
+There, the numbers of shingles per group are a point: an
 R-tree over the points bounds the overlap of two sets by the sum of the
 smaller coordinates, and only pairs that it cannot rule out are compared.
 
@@ -28,6 +30,8 @@ from claimwise.sources.workspace import checkpoint_root
 
 #: Coordinates of a point, and points in a leaf of the tree.
 GROUPS, LEAF = 64, 32
+#: Sets with fewer shingles meet under single shingles.
+SMALL = 100
 #: Rows under one shared group that a task searches together.
 CHUNK = 4_000
 #: Bits (as a power of two) of the map that tells which documents to read again, at most 8 MB.
@@ -54,10 +58,12 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
 
 
 def shared_groups(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, key) of each group of each text: equal keys mean equal groups.
+    """(text, key) of what similar texts share: equal keys mean equal groups, or equal shingles of small sets.
 
     Sets of at most u shingles that are similar enough differ in at most
     2u(100 - percent) / (100 + percent) of them; there is one group more.
+    A set of n shingles shares at least s = n percent / 100 of them with a similar
+    one, so in an order common to all, the first n - s + 1 of both have one in common.
     """
     size = np.diff(first)
     bounds = size_classes(percent, int(size.max(initial=1)))
@@ -72,7 +78,12 @@ def shared_groups(shingles: np.ndarray, first: np.ndarray, percent: int) -> tupl
         start = np.flatnonzero(np.append(True, (group[1:] != group[:-1]) | (text[1:] != text[:-1]))) if len(text) else text
         content = sums[np.append(start[1:], len(text))] - sums[start] if len(text) else sums[:0]
         label = group[start] * np.uint64(1 << 20) + scheme[text[start]].astype(np.uint64)
-        found.append((text[start], mixed(content ^ mixed(label + np.uint64(1)))))
+        large = size[text[start]] >= SMALL
+        found.append((text[start][large], mixed(content ^ mixed(label + np.uint64(1)))[large]))
+    # Sets that may be similar to a small one have both kinds of keys.
+    early = np.arange(len(text)) - first[:-1][text] <= size[text] - (size[text] * percent + 99) // 100
+    early &= size[text] * percent < SMALL * 100
+    found.append((text[early], mixed(shingles[early] ^ np.uint64(1 << 63))))
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
