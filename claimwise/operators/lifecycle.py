@@ -21,14 +21,15 @@ claim, so a claim holding a large share of all rows is combined map-side.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.functions import not_exactly
 from claimwise.operators.ids import current_max_id, number_rows
-from claimwise.schema import APPROVED, FINISHED, PENDING, SCHEMAS
+from claimwise.schema import APPROVED, CLAIM_PROGRESS, FINISHED, LANDED_STATUSES, MERGED_UPDATES, PENDING, SCHEMAS
+from claimwise.sources.changes import Change, after
 from claimwise.sources.tables import Tables
 from claimwise.sources.workspace import checkpoint_root
 
@@ -79,12 +80,14 @@ class StatusBatchOutcome:
 
     ``tables`` holds the updated claims and service_status; ``approved`` has one
     row per approved claim (claim_id, new_rows, removed_rows); ``refused`` holds
-    the batch rows that were not accepted.
+    the batch rows that were not accepted; ``changes`` are the added and removed
+    rows alone.
     """
 
     tables: Tables
     approved: DataFrame
     refused: DataFrame
+    changes: dict[str, Change] = field(default_factory=dict)
 
 
 def arrival_order() -> Column:
@@ -153,6 +156,41 @@ def _approve_claims(t: Tables, approved: DataFrame) -> DataFrame:
         else F.col(c) for c in CLAIM_COLUMNS])
 
 
+def approval_of(t: Tables, claim_ids: DataFrame) -> Change:
+    """The change that sets every claims row of ``claim_ids`` (``claim_id``) to 'approved'."""
+    rows = t.claims.join(claim_ids, t.claims["id"] == claim_ids["claim_id"], "left_semi")
+    return Change(rows.withColumn("overall_status", F.lit(APPROVED)), claim_ids.select(F.col("claim_id").alias("id")))
+
+
+def insert_statuses(t: Tables, rows: DataFrame) -> tuple[dict[str, Change], DataFrame]:
+    """The changes that inserting status rows makes, one row at a time in id order.
+
+    ``rows`` has the columns of service_status with new ids.  Each row that leaves all status
+    rows of its claim 'finished' approves the claim and so deletes them.  Also
+    returns the approved claims: claim_id, new_rows and removed_rows.
+    """
+    checkpoint_root(rows.sparkSession)
+    # The batch and the per-claim outcome (one row per touched claim) feed
+    # several writes; checkpointing them computes each once.
+    batch = _with_claim(rows, t, known_only=True).checkpoint(eager=True)
+    outcome = _evaluate(t, batch, F.col("id")).checkpoint(eager=True)
+    approved = outcome.where("approved")
+    bounds = approved.select("_claim", "first_unfinished", F.lit(True).alias("_is_approved"))
+    tagged = batch.join(bounds, "_claim", "left")
+    leading = F.col("first_unfinished").isNull() | (F.col("id") < F.col("first_unfinished"))
+    purged_new = F.coalesce(F.col("_is_approved"), F.lit(False)) & leading
+    removed_new = tagged.where(purged_new).groupBy("_claim").agg(F.count(F.lit(1)).alias("removed_new"))
+    claim_ids = approved.select(F.col("_claim").alias("claim_id"))
+    changes = {"service_status": Change(tagged.where(~purged_new).select(*STATUS_COLUMNS),
+                                        _statuses_of_claims(t, claim_ids).select("id")),
+               "claims": approval_of(t, claim_ids)}
+    summary = (approved.join(removed_new, "_claim", "left")
+               .select(F.col("_claim").alias("claim_id"), F.col("new_rows").cast("long"),
+                       (F.col("existing_rows") + F.coalesce(F.col("removed_new"), F.lit(0)))
+                       .cast("long").alias("removed_rows")))
+    return changes, summary
+
+
 def apply_status_feed(t: Tables, feed: DataFrame, order: Column | None = None) -> StatusBatchOutcome:
     """Insert a batch of status rows and apply approval and purge per claim.
 
@@ -165,34 +203,12 @@ def apply_status_feed(t: Tables, feed: DataFrame, order: Column | None = None) -
     claim_id, new_rows and removed_rows (existing plus new rows deleted).
     New rows take ids after the current maximum in arrival order.
     """
-    order = order if order is not None else arrival_order()
     accepted, refused = accept_status_feed(feed)
     start = current_max_id(t.service_status)
-    numbered = number_rows(accepted, [order], "_seq").withColumn("_order", order)
-    # The batch (feed-sized) and the per-claim outcome (one row per touched
-    # claim) feed three writes; checkpointing them computes each once.
-    batch = _with_claim(numbered, t, known_only=True).checkpoint(eager=True)
-    outcome = _evaluate(t, batch, F.col("_order"))
-    outcome = outcome.checkpoint(eager=True)
-    approved = outcome.where("approved")
-    bounds = approved.select("_claim", "first_unfinished", "new_rows", F.lit(True).alias("_is_approved"))
-    tagged = batch.join(bounds, "_claim", "left")
-    leading = F.col("first_unfinished").isNull() | (F.col("_order") < F.col("first_unfinished"))
-    purged_new = F.coalesce(F.col("_is_approved"), F.lit(False)) & leading
-    removed_new = (tagged.where(purged_new).groupBy("_claim")
-                   .agg(F.count(F.lit(1)).alias("removed_new")))
-    kept_new = (tagged.where(~purged_new)
-                .select((F.col("_seq") + F.lit(start)).alias("id"), "medical_service_id", "status", "reason"))
-    approved_ids = approved.select(F.col("_claim").alias("claim_id"))
-    survivors = _purge_services_of(t, approved_ids)
-    statuses = survivors.unionByName(kept_new)
-    claims = _approve_claims(t, approved_ids)
-    summary = (approved.join(removed_new, "_claim", "left")
-               .select(F.col("_claim").alias("claim_id"), F.col("new_rows").cast("long"),
-                       (F.col("existing_rows") + F.coalesce(F.col("removed_new"), F.lit(0)))
-                       .cast("long").alias("removed_rows")))
-    return StatusBatchOutcome(t.with_table("service_status", statuses).with_table("claims", claims),
-                              summary, refused)
+    numbered = number_rows(accepted, [order if order is not None else arrival_order()], "_seq")
+    changes, approved = insert_statuses(t, numbered.select(
+        (F.col("_seq") + F.lit(start)).alias("id"), "medical_service_id", "status", "reason"))
+    return StatusBatchOutcome(after(t, changes), approved, refused, changes)
 
 
 def _statuses_of_claims(t: Tables, claim_ids: DataFrame) -> DataFrame:
@@ -225,6 +241,8 @@ def seed_pending_status(t: Tables, new_services: DataFrame, order_by: list[str |
 
 @dataclass(frozen=True)
 class ServiceFeedOutcome:
+    """The tables after the feed, its ``inserted`` services with their status_id, and the ``refused`` rows."""
+
     tables: Tables
     inserted: DataFrame
     refused: DataFrame
@@ -247,13 +265,15 @@ def apply_service_feed(t: Tables, feed: DataFrame) -> ServiceFeedOutcome:
     inserted = numbered.select((F.col("_seq") + F.lit(service_start)).alias("id"), "feed_id",
                                "claim_id", "service_type", "price",
                                (F.col("_seq") + F.lit(status_start)).alias("status_id"))
-    services = t.medical_services.unionByName(
-        inserted.select("id", "claim_id", "service_type", "price"))
-    statuses = t.service_status.unionByName(
-        inserted.select(F.col("status_id").alias("id"), F.col("id").alias("medical_service_id"),
-                        F.lit(PENDING).alias("status"), F.lit(None).cast("string").alias("reason")))
-    tables = t.with_table("medical_services", services).with_table("service_status", statuses)
-    return ServiceFeedOutcome(tables, inserted, refused)
+    return ServiceFeedOutcome(after(t, services_with_pending_rows(inserted)), inserted, refused)
+
+
+def services_with_pending_rows(inserted: DataFrame) -> dict[str, Change]:
+    """The changes that add services, each with a 'pending' row of id ``status_id``."""
+    return {"medical_services": Change(inserted.select("id", "claim_id", "service_type", "price")),
+            "service_status": Change(inserted.select(
+                F.col("status_id").alias("id"), F.col("id").alias("medical_service_id"), F.lit(PENDING).alias("status"),
+                F.lit(None).cast("string").alias("reason")))}
 
 
 def winning_changes(updates: DataFrame) -> DataFrame:
@@ -290,23 +310,49 @@ def purge_approved_statuses(t: Tables, updates: DataFrame) -> tuple[Tables, Data
     return t.with_table("service_status", _purge_services_of(t, claim_ids)), deleted
 
 
+def claim_update_changes(t: Tables, updates: DataFrame, merged: DataFrame | None = None,
+                         start: Tables | None = None) -> dict[str, Change]:
+    """The changes that merging a feed of claim updates makes, with the record ``merged_updates``.
+
+    ``merged`` is that record of earlier merges: changes that are not newer than
+    the one merged last for their claim do nothing, so a feed can be merged
+    again, or in parts that arrive in any order.  With ``start``, the tables before the first part,
+    claims count as existing if they did so there, and status rows deleted for a
+    claim come back when a later part shows that its newest change does not
+    approve it.
+    """
+    checkpoint_root(updates.sparkSession)
+    winners = winning_changes(updates)
+    merged = merged if merged is not None else updates.sparkSession.createDataFrame([], MERGED_UPDATES)
+    known = merged.select(F.col("id").alias("_known"), F.struct("updated_at", "feed_id").alias("_newest"), "purged")
+    existing = (start or t).claims.select(F.col("id").alias("_existing")).distinct()
+    existing = existing.join(winners, existing["_existing"] == winners["claim_id"], "left_semi")
+    purges = (F.col("op") == F.lit("upsert")) & (F.col("overall_status") == F.lit(APPROVED)) & F.col("_existing").isNotNull()
+    news = (winners.join(known, winners["claim_id"] == known["_known"], "left")
+            .where(F.col("_newest").isNull() | (F.struct("updated_at", "feed_id") > F.col("_newest")))
+            .join(existing, F.col("claim_id") == existing["_existing"], "left")
+            .withColumn("_purges", F.coalesce(purges, F.lit(False))).checkpoint(eager=True))
+    ids = news.select(F.col("claim_id").alias("id"))
+    upserts = news.where(F.col("op") == F.lit("upsert")).select(
+        F.col("claim_id").alias("id"), *[c for c in CLAIM_COLUMNS if c != "id"])
+    purged = _statuses_of_claims(t, news.where("_purges").select("claim_id")).select("id")
+    back = None if start is None else _statuses_of_claims(
+        start, news.where("purged AND NOT _purges").select("claim_id")).select(*STATUS_COLUMNS)
+    return {"claims": Change(upserts, ids), "service_status": Change(back, purged),
+            "merged_updates": Change(news.select(F.col("claim_id").alias("id"), "updated_at", "feed_id",
+                                                 F.col("_purges").alias("purged")), ids)}
+
+
 def merge_claim_updates(t: Tables, updates: DataFrame) -> Tables:
     """Merge a change feed into claims by claim id, latest change wins.
 
     A winning delete removes every claims row with the id; a winning upsert
     replaces them with one row of the change's values (NULLs included) or adds
     it.  Claims without a change are kept as they are.  Status rows of claims
-    replaced with overall_status 'approved' are deleted.  Merging the same feed
-    again changes nothing.
+    replaced with overall_status 'approved' are deleted.  ``claim_update_changes``
+    also keeps a record, with which merging a feed again changes nothing.
     """
-    winners = winning_changes(updates)
-    touched = winners.select(F.col("claim_id").alias("_touched"))
-    kept = t.claims.join(touched, t.claims["id"] == touched["_touched"], "left_anti")
-    upserts = (winners.where(F.col("op") == F.lit("upsert"))
-               .select(F.col("claim_id").alias("id"), *[c for c in CLAIM_COLUMNS if c != "id"]))
-    claims = kept.unionByName(upserts)
-    statuses = _purge_services_of(t, _approved_replacements(t, winners))
-    return t.with_table("claims", claims).with_table("service_status", statuses)
+    return after(t, claim_update_changes(t, updates))
 
 
 def replay_status_history(t: Tables) -> DataFrame:
@@ -332,34 +378,81 @@ def replay_status_history(t: Tables) -> DataFrame:
                           F.col("deleted_rows").cast("long"))
 
 
-def status_claim_outcomes(t: Tables, accepted: DataFrame, order: Column | None = None) -> DataFrame:
-    """Per known claim touched by ``accepted`` status rows: approved, removed_rows.
+def _approves(progress: str = "") -> Column:
+    """Whether a claim's progress approves it: nothing blocks it and its first event is finished."""
+    first, unfinished = F.col(f"{progress}first_order"), F.col(f"{progress}first_unfinished")
+    return ~F.col(f"{progress}blocked") & (unfinished.isNull() | (unfinished > first))
 
-    ``accepted`` are distinct, non-NULL-status rows with arrival columns.  The
-    result is the per-claim part of ``apply_status_feed`` and depends only on
-    the claim's existing rows and its own new rows, so it can be recomputed
-    for a subset of claims.
+
+def status_event_changes(start: Tables, events: DataFrame, landed: DataFrame, progress: DataFrame) -> dict[str, Change]:
+    """The changes that bring the tables from earlier status events up to date with more of them.
+
+    ``start`` are the tables before the first event; ``landed`` and ``progress`` are the
+    records that earlier calls left, and ``events`` are new accepted rows of the status
+    feed.  Afterwards the tables are as if ``apply_status_feed`` had got all events at
+    once.  An event that arrives late can only change what happened after it, so
+    only landed events that follow the earliest new one are read again.
     """
-    order = order if order is not None else arrival_order()
-    batch = _with_claim(accepted.withColumn("_order", order), t, known_only=True)
-    outcome = _evaluate(t, batch, F.col("_order"))
-    tagged = batch.join(outcome.select("_claim", "first_unfinished", "new_rows"), "_claim")
-    leading = F.col("first_unfinished").isNull() | (F.col("_order") < F.col("first_unfinished"))
-    removed_new = tagged.where(leading).groupBy("_claim").agg(F.count(F.lit(1)).alias("removed_new"))
-    return (outcome.join(removed_new, "_claim", "left")
-            .select(F.col("_claim").alias("claim_id"), "approved",
-                    F.when(F.col("approved"),
-                           F.col("existing_rows") + F.coalesce(F.col("removed_new"), F.lit(0)))
-                    .otherwise(F.lit(0)).cast("long").alias("removed_rows")))
-
-
-def claims_of_rows(t: Tables, rows: DataFrame) -> DataFrame:
-    """Distinct known claim ids (``claim_id``) of status-like rows."""
-    return (_with_claim(rows.select("medical_service_id"), t, known_only=True)
-            .where(F.col("_claim").isNotNull()).select(F.col("_claim").alias("claim_id")).distinct())
-
-
-def rows_of_claims(t: Tables, rows: DataFrame, claim_ids: DataFrame) -> DataFrame:
-    """The status-like ``rows`` whose service belongs to one of ``claim_ids``."""
-    pairs = service_claims(t).join(claim_ids, F.col("_claim") == claim_ids["claim_id"], "left_semi")
-    return rows.join(pairs, rows["medical_service_id"] == pairs["_sid"], "left_semi")
+    checkpoint_root(events.sparkSession)
+    fresh = (_with_claim(events, start, known_only=True)
+             .select(F.col("feed_id").alias("id"), F.col("_claim").alias("claim_id"), "medical_service_id", "status",
+                     "reason", "received_at").checkpoint(eager=True))
+    order = F.struct("received_at", F.col("id").alias("feed_id"))
+    earliest = fresh.agg(F.min(order).alias("o")).first()["o"]
+    if earliest is None:
+        return {}
+    after_it = (F.col("received_at") >= F.lit(earliest.received_at)) & (
+        (F.col("received_at") > F.lit(earliest.received_at)) | (F.col("id") > F.lit(earliest.feed_id)))
+    later = landed.where(after_it).checkpoint(eager=True)
+    # Ids of status rows follow the order of arrival, so later ones move on.
+    first_id = later.agg(F.min("status_id")).first()[0]
+    if first_id is None:
+        first_id = (current_max_id(landed, "status_id") or current_max_id(start.service_status)) + 1
+    numbered = (number_rows(later.drop("status_id").unionByName(fresh), [order], "_seq")
+                .withColumn("status_id", F.col("_seq") + F.lit(first_id - 1)))
+
+    new = _first_runs(fresh.withColumnRenamed("claim_id", "_claim"), order).drop("new_rows")
+    known = progress.join(new, progress["id"] == new["_claim"], "left_semi")
+    unknown = new.join(known.select(F.col("id").alias("_claim")), "_claim", "left_anti")
+    existing = (unknown.select("_claim").join(_existing_per_claim(start, unknown.select("_claim")), "_claim", "left")
+                .select(F.col("_claim").alias("id"), F.coalesce("existing_rows", F.lit(0)).cast("long").alias("existing_rows"),
+                        F.coalesce("blocked", F.lit(False)).alias("blocked"), F.lit(None).cast(CLAIM_PROGRESS["first_order"].dataType)
+                        .alias("first_order"), F.lit(None).cast(CLAIM_PROGRESS["first_order"].dataType).alias("first_unfinished")))
+    before = known.unionByName(existing).select("id", "existing_rows", "blocked", F.col("first_order").alias("old_first_order"),
+                                                F.col("first_unfinished").alias("old_first_unfinished"), F.col("blocked").alias("old_blocked"))
+    touched = (before.join(new, before["id"] == new["_claim"])
+               .withColumn("first_order", F.least("first_order", "old_first_order"))
+               .withColumn("first_unfinished", F.least("first_unfinished", "old_first_unfinished"))
+               .withColumn("was", F.col("old_first_order").isNotNull() & _approves("old_"))
+               .withColumn("now", _approves()).checkpoint(eager=True))
+    current = touched.select(*CLAIM_PROGRESS.names)
+    others = (progress.join(later.select(F.col("claim_id").alias("id")).distinct(), "id", "left_semi")
+              .join(current.select("id"), "id", "left_anti"))
+    approved = current.unionByName(others.select(*CLAIM_PROGRESS.names)).where(_approves()).select(
+        F.col("id").alias("_approved"), "first_unfinished")
+    tagged = numbered.join(approved, numbered["claim_id"] == approved["_approved"], "left")
+    gone = F.col("_approved").isNotNull() & (F.col("first_unfinished").isNull() | (order < F.col("first_unfinished")))
+    kept = tagged.where(~gone).select(F.col("status_id").alias("id"), "medical_service_id", "status", "reason")
+
+    approvals = touched.where("now AND NOT was").select(F.col("id").alias("claim_id"))
+    withdrawn = touched.where("was AND NOT now").select(F.col("id").alias("claim_id"))
+    approval = approval_of(start, approvals)
+    back = start.claims.join(withdrawn, start.claims["id"] == withdrawn["claim_id"], "left_semi")
+    return {
+        "service_status": Change(kept.unionByName(_statuses_of_claims(start, withdrawn).select(*STATUS_COLUMNS)),
+                                 later.select(F.col("status_id").alias("id"))
+                                 .unionByName(_statuses_of_claims(start, approvals).select("id"))),
+        "claims": Change(approval.added.unionByName(back), approval.removed.unionByName(withdrawn.select(F.col("claim_id").alias("id")))),
+        "landed_statuses": Change(numbered.select(*LANDED_STATUSES.names), later.select("id")),
+        "claim_progress": Change(current, current.select("id"))}
+
+
+def approvals_so_far(landed: DataFrame, progress: DataFrame) -> DataFrame:
+    """The approved claims by the records of ``status_event_changes``: claim_id and removed_rows."""
+    approved = progress.where(_approves())
+    order = F.struct("received_at", landed["id"].alias("feed_id"))
+    leading = F.col("first_unfinished").isNull() | (order < F.col("first_unfinished"))
+    removed = (landed.join(approved.select(F.col("id").alias("_claim"), "first_unfinished"), landed["claim_id"] == F.col("_claim"))
+               .where(leading).groupBy("_claim").agg(F.count(F.lit(1)).alias("n")))
+    return approved.join(removed, approved["id"] == removed["_claim"]).select(
+        approved["id"].alias("claim_id"), (F.col("existing_rows") + F.col("n")).alias("removed_rows"))

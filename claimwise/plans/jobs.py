@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from claimwise.operators import audits, changes, estimates, ingest, lifecycle, reports, scorecards, views
 from claimwise.operators.ids import assign_ids
-from claimwise.sources.snapshot import read_back, row_counts, write_table, write_tables
+from claimwise.schema import MERGED_UPDATES, SCHEMAS
+from claimwise.sources.changes import Change, added_rows, record, start_changes, write_change
+from claimwise.sources.snapshot import row_counts, write_table, write_tables
 from claimwise.sources.tables import Tables, load_feed, load_tables, table_path
 from claimwise.sources.workspace import new_run_dir
 
@@ -327,37 +329,31 @@ def assign_ids_job(spark: SparkSession, path: str) -> DataFrame:
 
 def seed_pending_status(spark: SparkSession, path: str, new_services: DataFrame,
                         order_by: list[str]) -> DataFrame:
-    """Create and append one pending status row per newly inserted service."""
-    t = _t(spark, path)
-    rows = lifecycle.seed_pending_status(t, new_services, order_by)
-    run = new_run_dir(spark, "seed_pending_status")
-    return _write(rows, run, "service_status_appended")
+    """Append one pending status row per newly inserted service to service_status."""
+    rows = lifecycle.seed_pending_status(_t(spark, path), new_services, order_by)
+    run = start_changes(spark, new_run_dir(spark, "seed_pending_status"), path)
+    number = write_change(spark, run, {"service_status": Change(rows)})
+    return added_rows(spark, run, number, "service_status", SCHEMAS["service_status"])
 
 
 # ---------------------------------------------------------------- lifecycle
 
 def apply_service_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Insert the service feed with fresh ids and pending rows; write rows and refusals."""
-    t = _t(spark, path)
-    outcome = lifecycle.apply_service_feed(t, load_feed(spark, path, "service_feed"))
-    run = new_run_dir(spark, "apply_service_feed")
+    """Append the service feed with fresh ids and pending rows; write refused rows beside the tables."""
+    outcome = lifecycle.apply_service_feed(_t(spark, path), load_feed(spark, path, "service_feed"))
+    run = start_changes(spark, new_run_dir(spark, "apply_service_feed"), path)
     inserted = _write(outcome.inserted, run, "inserted")
-    services = inserted.select("id", "claim_id", "service_type", "price")
-    statuses = inserted.select(F.col("status_id").alias("id"), F.col("id").alias("medical_service_id"),
-                               F.lit("pending").alias("status"), F.lit(None).cast("string").alias("reason"))
-    services.write.parquet(table_path(run, "medical_services_appended"))
-    statuses.write.parquet(table_path(run, "service_status_appended"))
+    write_change(spark, run, lifecycle.services_with_pending_rows(inserted))
     outcome.refused.write.parquet(table_path(run, "service_feed_quarantine"))
     return inserted
 
 
 def apply_status_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Apply the status feed with approval and purge; write tables and refusals."""
-    t = _t(spark, path)
-    outcome = lifecycle.apply_status_feed(t, load_feed(spark, path, "status_feed"))
-    run = new_run_dir(spark, "apply_status_feed")
+    """Apply the status feed with approval and purge; write the changed rows and refusals."""
+    outcome = lifecycle.apply_status_feed(_t(spark, path), load_feed(spark, path, "status_feed"))
+    run = start_changes(spark, new_run_dir(spark, "apply_status_feed"), path)
     approved = _write(outcome.approved, run, "approved")
-    write_tables(outcome.tables, f"{run}/tables", ("claims", "service_status"))
+    write_change(spark, run, outcome.changes)
     outcome.refused.write.parquet(table_path(run, "status_feed_quarantine"))
     return approved.select("claim_id", "removed_rows")
 
@@ -383,13 +379,16 @@ def purge_approved_statuses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_claim_updates(spark: SparkSession, path: str) -> DataFrame:
-    """Merge the claim change feed (latest change wins) into a new claims snapshot."""
-    t = _t(spark, path)
-    tables = lifecycle.merge_claim_updates(t, load_feed(spark, path, "claim_updates"))
-    run = new_run_dir(spark, "merge_claim_updates")
-    write_tables(tables, f"{run}/tables", ("claims", "service_status"))
-    return read_back(spark, f"{run}/tables", "claims")
-
+    """Merge the claim change feed into claims, latest change wins.
+
+    ``path`` may be the result of an earlier merge, which remembers what it
+    merged; merging the same feed again then changes nothing.
+    """
+    merged = record(spark, path, "merged_updates", MERGED_UPDATES)
+    changes_ = lifecycle.claim_update_changes(_t(spark, path), load_feed(spark, path, "claim_updates"), merged)
+    run = start_changes(spark, new_run_dir(spark, "merge_claim_updates"), path)
+    write_change(spark, run, changes_)
+    return _t(spark, run).claims
 
 
 def predict_claim_outcome(spark: SparkSession, path: str) -> DataFrame:

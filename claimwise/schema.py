@@ -96,6 +96,23 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# For each claim, the newest change that was merged and whether it deleted the
+# claim's status rows.
+MERGED_UPDATES = _struct(("id", T.LongType()), ("updated_at", T.TimestampType()), ("feed_id", T.LongType()),
+                         ("purged", T.BooleanType()))
+
+# Accepted status events by feed_id (``id``), with their claim and the id of their status row.
+LANDED_STATUSES = _struct(("id", T.LongType()), ("status_id", T.LongType()), ("claim_id", T.LongType()),
+                          ("medical_service_id", T.LongType()), ("status", T.StringType()), ("reason", T.StringType()),
+                          ("received_at", T.TimestampType()))
+
+# For each claim (``id``) with status events: its status rows before the first
+# one, whether one of those is unfinished, and the first event and the first
+# unfinished one in order of arrival.
+_ARRIVAL = _struct(("received_at", T.TimestampType()), ("feed_id", T.LongType()))
+CLAIM_PROGRESS = _struct(("id", T.LongType()), ("existing_rows", T.LongType()), ("blocked", T.BooleanType()),
+                         ("first_order", _ARRIVAL), ("first_unfinished", _ARRIVAL))
+
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 FEED_NAMES: tuple[str, ...] = tuple(FEED_SCHEMAS)
 

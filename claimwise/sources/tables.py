@@ -19,6 +19,10 @@ from claimwise.plans.parallel import run_all
 from claimwise.schema import FEED_SCHEMAS, SCHEMAS, TABLE_NAMES
 
 
+#: Footers read at a time.
+FOOTER_READERS = 32
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
@@ -46,18 +50,34 @@ def read_table(spark: SparkSession, path: str, name: str,
     """Scan one table with its declared schema, failing on a mismatch.
 
     Every part file is checked on every call, since files may be added or
-    replaced in between.  This reads one footer per file, several at a time;
-    the data scan stays lazy and columnar.
+    replaced in between, but only one of the files with the same footer schema
+    is read by a Spark job.  So the number of jobs does not grow with the files.
     """
     stored = spark.read.parquet(path)
     _check_columns(name, stored.schema, schema)
     files = [unquote(file) for file in stored.inputFiles()]
     if len(files) > 1:
-        run_all([lambda file=file: _check_columns(f"{name} ({file})", spark.read.option("basePath", path).parquet(file).schema, schema)
-                 for file in files])
+        for file in _with_different_schemas(spark, files):
+            _check_columns(f"{name} ({file})", spark.read.option("basePath", path).parquet(file).schema, schema)
     return spark.read.schema(schema).parquet(path)
 
 
+def _with_different_schemas(spark: SparkSession, files: list[str]) -> list[str]:
+    """One file for each schema that the footers of the Parquet files hold."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def footer_schema(file: str) -> str:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    schemas = run_all([lambda file=file: footer_schema(file) for file in files], workers=FOOTER_READERS)
+    return list(dict(zip(schemas, files)).values())
+
+
 class Tables:
     """The eight claims tables as lazy DataFrames.
 
@@ -103,11 +123,24 @@ class Tables:
     premiums = property(lambda self: self.table("premiums"))
 
 
-def load_tables(spark: SparkSession, root: str) -> Tables:
-    """The eight claims tables under ``root``, each scanned with its declared types."""
+def load_tables(spark: SparkSession, root: str, upto: int | None = None) -> Tables:
+    """The eight claims tables under ``root``, each scanned with its declared types.
+
+    A folder of changes gives its base tables with the changes merged in, or
+    only with those numbered up to ``upto``.
+    """
+    from claimwise.sources import changes
+
+    if changes.is_changed(spark, root):
+        base = load_tables(spark, changes.base_of(spark, root))
+        return Tables(lambda name: changes.merged(spark, root, name, SCHEMAS[name], base.table(name), upto))
     return Tables(lambda name: read_table(spark, table_path(root, name), name, SCHEMAS[name]))
 
 
 def load_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one change feed (service_feed, status_feed or claim_updates)."""
+    """Scan one change feed (service_feed, status_feed or claim_updates); changed folders use that of their base."""
+    from claimwise.sources import changes
+
+    while changes.is_changed(spark, root):
+        root = changes.base_of(spark, root)
     return read_table(spark, table_path(root, name), name, FEED_SCHEMAS[name])

@@ -11,16 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from claimwise.functions import utc_date
 from claimwise.operators import lifecycle
-from claimwise.schema import FEED_SCHEMAS, REJECTED
-from claimwise.sources.snapshot import read_back, write_once, write_tables
+from claimwise.schema import CLAIM_PROGRESS, FEED_SCHEMAS, LANDED_STATUSES, MERGED_UPDATES, REJECTED
+from claimwise.sources.changes import record, start_changes, write_change
+from claimwise.sources.snapshot import write_once
 from claimwise.sources.tables import Tables, load_tables
 from claimwise.sources.workspace import new_run_dir
-from claimwise.streaming.feeds import feed_source, is_dir, read_feed_stream, run_to_end
+from claimwise.streaming.feeds import feed_source, read_feed_stream, run_to_end
 
 
 def _trigger(writer, once: bool):
@@ -107,108 +107,72 @@ def latest_counts(spark: SparkSession, result: str) -> DataFrame:
 
 # ---------------------------------------------------------------- claim upserts
 
-WINNER_COLUMNS = [f.name for f in FEED_SCHEMAS["claim_updates"].fields]
-
-
-def start_claim_upserts(spark: SparkSession, source: str, winners: str, checkpoint: str,
+def start_claim_upserts(spark: SparkSession, path: str, source: str, root: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
-    """Keep the winning change per claim_id as claim_updates stream in.
+    """Merge claim_updates into claims as they stream in.
 
-    The state is one row per claim: the change with the latest updated_at
-    (ties to the higher feed_id), so an older change arriving later never
-    overrides a newer one and a redelivery changes nothing.  Each batch writes
-    the claims whose winner changed to its own folder (skipped when a replayed
-    batch finds it already committed).
+    ``root`` becomes a folder of changes to the tables in ``path``, to which every batch
+    adds one.  ``load_tables(spark, root)`` then gives the tables as if all
+    updates so far had been merged at once.  The record of the newest change per claim
+    keeps an older one that arrives later, or again, from doing anything.  Only the
+    stream may write to ``root``.
     """
-    updates = read_feed_stream(spark, source, "claim_updates", max_files_per_trigger)
-    latest = F.max_by(F.struct(*WINNER_COLUMNS), F.struct("updated_at", "feed_id"))
-    state = updates.groupBy("claim_id").agg(latest.alias("_w")).select("_w.*")
+    start_changes(spark, root, path)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{winners}/batch={batch_id}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merged = record(spark, root, "merged_updates", MERGED_UPDATES, upto=batch_id)
+        t = load_tables(spark, root, upto=batch_id)
+        write_change(spark, root, lifecycle.claim_update_changes(t, batch, merged, load_tables(spark, path)), batch_id + 1)
 
-    writer = (state.writeStream.outputMode("update").foreachBatch(land)
-              .option("checkpointLocation", checkpoint))
+    writer = (read_feed_stream(spark, source, "claim_updates", max_files_per_trigger)
+              .writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
     return _trigger(writer, once).start()
 
 
-def claims_after_upserts(t: Tables, winners: DataFrame) -> Tables:
-    """The claims tables after merging every landed winner (latest wins again)."""
-    return lifecycle.merge_claim_updates(t, winners)
-
-
 def stream_claim_upserts(spark: SparkSession, path: str) -> DataFrame:
     """Apply claim_updates as a stream of upserts and deletes to claims."""
     run = new_run_dir(spark, "stream_claim_upserts")
     source = feed_source(spark, path, "claim_updates")
-    run_to_end(start_claim_upserts(spark, source, f"{run}/winners", f"{run}/checkpoint"))
-    winners = spark.read.parquet(f"{run}/winners").select(*WINNER_COLUMNS)
-    tables = claims_after_upserts(load_tables(spark, path), winners)
-    write_tables(tables, f"{run}/tables", ("claims", "service_status"))
-    return read_back(spark, f"{run}/tables", "claims")
+    run_to_end(start_claim_upserts(spark, path, source, f"{run}/tables", f"{run}/checkpoint"))
+    return load_tables(spark, f"{run}/tables").claims
 
 
 # ---------------------------------------------------------------- claim approvals
 
-STATUS_FEED_COLUMNS = [f.name for f in FEED_SCHEMAS["status_feed"].fields]
-LANDED_SCHEMA = T.StructType([*FEED_SCHEMAS["status_feed"].fields, T.StructField("batch", T.IntegerType())])
-
-
-def start_claim_approvals(spark: SparkSession, t: Tables, source: str, root: str, checkpoint: str,
+def start_claim_approvals(spark: SparkSession, path: str, source: str, root: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
     """Apply status_feed to the claims lifecycle as events arrive.
 
-    Each batch lands its new distinct rows under ``root/landing/batch=N`` and
-    writes, for every claim it touched, the outcome recomputed from the base
-    tables and all rows landed so far, under ``root/outcomes/batch=N``.  A
-    claim's latest outcome is its current state.  A replayed batch sees the
-    same landed rows before it and rewrites the same folders.
+    ``root`` becomes a folder of changes to the tables in ``path``, to which every batch
+    adds one: kept status rows, approvals and purged rows.  ``load_tables(spark, root)``
+    then gives the tables as if all events so far had come at once in order of
+    arrival.  Redelivered events are known by feed_id in the stream's state.
+    Only the stream may write to ``root``.
     """
-    stream = read_feed_stream(spark, source, "status_feed", max_files_per_trigger)
+    start_changes(spark, root, path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        accepted, _ = lifecycle.accept_status_feed(batch)
-        landing = f"{root}/landing"
-        earlier = _landed_before(spark, landing, batch_id)
-        fresh = accepted if earlier is None else accepted.join(
-            earlier.select("feed_id"), "feed_id", "left_anti")
-        write_once(fresh.select(*STATUS_FEED_COLUMNS), f"{landing}/batch={batch_id}")
-        landed = _landed_before(spark, landing, batch_id + 1)
-        touched = lifecycle.claims_of_rows(t, spark.read.parquet(f"{landing}/batch={batch_id}"))
-        rows = lifecycle.rows_of_claims(t, landed, touched)
-        outcome = lifecycle.status_claim_outcomes(t, rows)
-        write_once(outcome, f"{root}/outcomes/batch={batch_id}")
-
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+        accepted, refused = lifecycle.accept_status_feed(batch)
+        write_once(refused, f"{root}/quarantine/batch={batch_id}")
+        changes = lifecycle.status_event_changes(
+            load_tables(spark, path), accepted, record(spark, root, "landed_statuses", LANDED_STATUSES, upto=batch_id),
+            record(spark, root, "claim_progress", CLAIM_PROGRESS, upto=batch_id))
+        write_change(spark, root, changes, batch_id + 1)
+
+    writer = (read_feed_stream(spark, source, "status_feed", max_files_per_trigger).dropDuplicates(["feed_id"])
+              .writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
     return _trigger(writer, once).start()
 
 
-def _landed_before(spark: SparkSession, landing: str, batch_id: int) -> DataFrame | None:
-    """Rows landed by batches before ``batch_id``, or None before the first write.
-
-    The declared schema lets it read a folder in which no batch was completed.
-    """
-    if not is_dir(spark, landing):
-        return None
-    landed = spark.read.schema(LANDED_SCHEMA).parquet(landing)
-    return landed.where(F.col("batch") < batch_id).drop("batch")
-
-
 def current_approvals(spark: SparkSession, root: str) -> DataFrame:
     """Claims approved by the stream so far: claim_id, removed_rows."""
-    outcomes = spark.read.parquet(f"{root}/outcomes")
-    latest = outcomes.groupBy("claim_id").agg(
-        F.max_by(F.struct("approved", "removed_rows"), F.col("batch")).alias("o"))
-    return latest.where("o.approved").select("claim_id", F.col("o.removed_rows").alias("removed_rows"))
+    return lifecycle.approvals_so_far(record(spark, root, "landed_statuses", LANDED_STATUSES),
+                                      record(spark, root, "claim_progress", CLAIM_PROGRESS))
 
 
 def stream_claim_approvals(spark: SparkSession, path: str) -> DataFrame:
     """Approve claims and purge their status rows as status events stream in."""
     run = new_run_dir(spark, "stream_claim_approvals")
-    t = load_tables(spark, path)
     source = feed_source(spark, path, "status_feed")
-    run_to_end(start_claim_approvals(spark, t, source, run, f"{run}/checkpoint"))
-    landed = spark.read.parquet(f"{run}/landing").drop("batch")
-    outcome = lifecycle.apply_status_feed(t, landed)
-    write_tables(outcome.tables, f"{run}/tables", ("claims", "service_status"))
-    return current_approvals(spark, run)
+    run_to_end(start_claim_approvals(spark, path, source, f"{run}/tables", f"{run}/checkpoint"))
+    return current_approvals(spark, f"{run}/tables")

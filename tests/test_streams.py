@@ -57,41 +57,32 @@ def test_landing_survives_a_restart(spark, scratch):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
-def test_approvals_stream_equals_the_batch_job(spark, scratch):
-    data = os.path.join(data_root(), "odd")
-    t = load_tables(spark, data)
-    files = split_feed(data, "status_feed", os.path.join(scratch, "parts"))
-    inbox, root = os.path.join(scratch, "inbox"), os.path.join(scratch, "run")
-    checkpoint = os.path.join(scratch, "ckpt")
-    deliver(files, 2, inbox)
-    run_to_end(streams.start_claim_approvals(spark, t, inbox, root, checkpoint, 1))
-    deliver(files, PARTS, inbox)
-    run_to_end(streams.start_claim_approvals(spark, t, inbox, root, checkpoint, 1))
-    got = streams.current_approvals(spark, root).collect()
-    want = lifecycle.apply_status_feed(t, load_feed(spark, data, "status_feed")).approved
-    assert_same_rows(got, want.select("claim_id", "removed_rows").collect())
+def assert_tables_equal(spark, root, want):
+    got = load_tables(spark, root)
+    assert_same_rows(got.claims.collect(), want.claims.collect())
+    assert_same_rows(got.service_status.collect(), want.service_status.collect())
 
 
-def test_approvals_restart_when_no_batch_was_completed(spark, scratch):
-    # What a stop during the first batch leaves behind.
-    spark.range(1).write.parquet(os.path.join(scratch, "landing", "_attempt-stopped"))
-    assert streams._landed_before(spark, os.path.join(scratch, "landing"), 1).count() == 0
+def test_approvals_stream_equals_the_batch_job_after_every_stop(spark, scratch):
+    data = os.path.join(data_root(), "odd")
+    files = split_feed(data, "status_feed", os.path.join(scratch, "parts"))
+    inbox, root = os.path.join(scratch, "inbox"), os.path.join(scratch, "tables")
+    for upto in (1, PARTS):
+        deliver(files, upto, inbox)
+        run_to_end(streams.start_claim_approvals(spark, data, inbox, root, os.path.join(scratch, "ckpt"), 1))
+        want = lifecycle.apply_status_feed(load_tables(spark, data), spark.read.parquet(inbox))
+        assert_same_rows(streams.current_approvals(spark, root).collect(), want.approved.select("claim_id", "removed_rows").collect())
+        assert_tables_equal(spark, root, want.tables)
 
 
-def test_upserts_stream_equals_the_batch_merge(spark, scratch):
+def test_upserts_stream_equals_the_batch_merge_after_every_stop(spark, scratch):
     data = os.path.join(data_root(), "odd")
-    t = load_tables(spark, data)
     files = split_feed(data, "claim_updates", os.path.join(scratch, "parts"), by="updated_at")
-    inbox, winners = os.path.join(scratch, "inbox"), os.path.join(scratch, "winners")
-    checkpoint = os.path.join(scratch, "ckpt")
-    deliver(files, 3, inbox)
-    run_to_end(streams.start_claim_upserts(spark, inbox, winners, checkpoint, 1))
-    deliver(files, PARTS, inbox)
-    run_to_end(streams.start_claim_upserts(spark, inbox, winners, checkpoint, 1))
-    landed = spark.read.parquet(winners).select(*streams.WINNER_COLUMNS)
-    got = streams.claims_after_upserts(t, landed).claims.collect()
-    want = lifecycle.merge_claim_updates(t, load_feed(spark, data, "claim_updates")).claims.collect()
-    assert_same_rows(got, want)
+    inbox, root = os.path.join(scratch, "inbox"), os.path.join(scratch, "tables")
+    for upto in (1, PARTS):
+        deliver(files, upto, inbox)
+        run_to_end(streams.start_claim_upserts(spark, data, inbox, root, os.path.join(scratch, "ckpt"), 1))
+        assert_tables_equal(spark, root, lifecycle.merge_claim_updates(load_tables(spark, data), spark.read.parquet(inbox)))
 
 
 def test_rejection_counts_survive_a_restart(spark, scratch):
