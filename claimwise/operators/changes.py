@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from claimwise.functions import ascii_lower
 from claimwise.operators.ids import assign_ids
 from claimwise.schema import DOMAINS, FINISHED, REQUIRED, SCHEMAS, UNIQUE
+from claimwise.sources.changes import Change, after
 from claimwise.sources.tables import Tables
 
 
@@ -52,6 +53,11 @@ def insert_rows(t: Tables, table: str, rows: DataFrame, order_by: list[str | Col
     a required column, a value outside its allowed list, or a name that must be
     unique and is taken.
     """
+    return after(t, {table: Change(numbered_rows(t, table, rows, order_by))})
+
+
+def numbered_rows(t: Tables, table: str, rows: DataFrame, order_by: list[str | Column]) -> DataFrame:
+    """The batch of ``insert_rows`` with the table's columns and fresh ids; raises ``BatchRefused`` like it."""
     schema = SCHEMAS[table]
     columns = [f.name for f in schema.fields if f.name != "id"]
     filled = rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(schema[c].dataType).alias(c)
@@ -61,9 +67,7 @@ def insert_rows(t: Tables, table: str, rows: DataFrame, order_by: list[str | Col
         raise BatchRefused(f"batch for {table} breaks a NOT NULL column or allowed value")
     if any(tab == table for tab, _ in UNIQUE) and taken_names(t, table, filled).limit(1).count() > 0:
         raise BatchRefused(f"batch for {table} repeats a name that must be unique")
-    numbered = assign_ids(t.table(table), filled, order_by)
-    appended = t.table(table).unionByName(numbered.select(*[f.name for f in schema.fields]))
-    return t.with_table(table, appended)
+    return assign_ids(t.table(table), filled, order_by).select(*schema.names)
 
 
 def _refused(table: str, column: str, value: Column | object) -> list[Column]:
@@ -82,20 +86,32 @@ def update_where(t: Tables, table: str, condition: Column, values: dict[str, Col
     no lifecycle rule by itself.  Raises ``BatchRefused`` when a changed row
     would get a NULL in a required column or a value outside its allowed list.
     """
-    df = t.table(table)
-    hit = F.coalesce(condition, F.lit(False))
+    check_update(t, table, condition, values)
+    return t.with_table(table, with_values(t.table(table), condition, values))
+
+
+def check_update(t: Tables, table: str, condition: Column, values: dict[str, Column | object]) -> None:
+    """Raise ``BatchRefused`` if the update of ``update_where`` would write a value that the schema forbids."""
+    df, hit = t.table(table), F.coalesce(condition, F.lit(False))
     refused = [check for column, value in values.items() for check in _refused(table, column, value)]
     if refused and df.where(hit & reduce(lambda a, b: a | b, refused)).limit(1).count() > 0:
         raise BatchRefused(f"update of {table} breaks a NOT NULL column or allowed value")
+    for column in [c for tab, c in UNIQUE if tab == table and c in values]:
+        names = with_values(df.withColumn("_hit", hit), condition, values).groupBy(column).agg(
+            F.count(F.lit(1)).alias("n"), F.bool_or("_hit").alias("written"))
+        if names.where(F.col(column).isNotNull() & F.col("written") & (F.col("n") > 1)).limit(1).count() > 0:
+            raise BatchRefused(f"update of {table} repeats a name that must be unique")
+
 
+def with_values(df: DataFrame, condition: Column, values: dict[str, Column | object]) -> DataFrame:
+    """``df`` with ``values`` set where the condition is true."""
     def new_value(column: str) -> Column:
         value = values[column]
         value = value if isinstance(value, Column) else F.lit(value)
-        return (F.when(hit, value).otherwise(F.col(column))
+        return (F.when(F.coalesce(condition, F.lit(False)), value).otherwise(F.col(column))
                 .cast(df.schema[column].dataType).alias(column))
 
-    updated = df.select(*[new_value(c) if c in values else F.col(c) for c in df.columns])
-    return t.with_table(table, updated)
+    return df.select(*[new_value(c) if c in values else F.col(c) for c in df.columns])
 
 
 def delete_where(t: Tables, table: str, condition: Column) -> Tables:

@@ -217,6 +217,11 @@ def _statuses_of_claims(t: Tables, claim_ids: DataFrame) -> DataFrame:
     return t.service_status.join(pairs, t.service_status["medical_service_id"] == pairs["_sid"])
 
 
+def purge_of(t: Tables, claim_ids: DataFrame) -> Change:
+    """The change that deletes the status rows of the services of ``claim_ids``."""
+    return Change(removed=_statuses_of_claims(t, claim_ids).select("id"))
+
+
 def _purge_services_of(t: Tables, claim_ids: DataFrame) -> DataFrame:
     """service_status without the rows of the services of ``claim_ids``."""
     pairs = service_claims(t).join(claim_ids, F.col("_claim") == claim_ids["claim_id"], "left_semi")

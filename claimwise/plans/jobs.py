@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.operators import audits, changes, estimates, ingest, lifecycle, reports, scorecards, views
+from claimwise.operators import audits, changes, estimates, ingest, lifecycle, reports, rules, scorecards, views
 from claimwise.operators.ids import assign_ids
 from claimwise.schema import MERGED_UPDATES, SCHEMAS
 from claimwise.sources.changes import Change, added_rows, record, start_changes, write_change
@@ -358,6 +358,28 @@ def apply_status_feed(spark: SparkSession, path: str) -> DataFrame:
     return approved.select("claim_id", "removed_rows")
 
 
+def apply_all_feeds(spark: SparkSession, path: str) -> DataFrame:
+    """Apply the three feeds together in order of time; write the changed tables and refused rows."""
+    from claimwise.operators.feeds import apply_all_feeds as apply
+
+    names = ("service_feed", "status_feed", "claim_updates")
+    outcome = apply(_t(spark, path), *[load_feed(spark, path, name) for name in names])
+    run = start_changes(spark, new_run_dir(spark, "apply_all_feeds"), path)
+    write_change(spark, run, outcome.changes)
+    for name, rows in outcome.refused.items():
+        rows.write.parquet(table_path(run, f"{name}_quarantine"))
+    return _write(outcome.claims, run, "claims_touched")
+
+
+def apply_changes(spark: SparkSession, path: str, changes: list[rules.Insert | rules.Update]) -> DataFrame:
+    """Apply inserts and updates in order with the lifecycle rules; write the tables and a report with reasons."""
+    run = new_run_dir(spark, "apply_changes")
+    report = rules.apply_changes(spark, path, run, changes)
+    written = _write(spark.createDataFrame(report, "position bigint, accepted boolean, changed_rows bigint, "
+                                           "status_rows bigint, approved_claims bigint, reason string"), run, "report")
+    return written.drop("reason")
+
+
 def approve_finished_claims(spark: SparkSession, path: str) -> DataFrame:
     """Append the status feed and approve claims whose rows are all finished."""
     t = _t(spark, path)
