@@ -114,6 +114,12 @@ def with_values(df: DataFrame, condition: Column, values: dict[str, Column | obj
     return df.select(*[new_value(c) if c in values else F.col(c) for c in df.columns])
 
 
+def replacement(df: DataFrame, condition: Column, values: dict[str, Column | object]) -> Change:
+    """The change that sets ``values`` where the condition is true.  Rows without an id are not changed."""
+    ids = df.where(condition & F.col("id").isNotNull()).select("id").distinct()
+    return Change(with_values(df.join(ids, "id", "left_semi"), condition, values), ids)
+
+
 def delete_where(t: Tables, table: str, condition: Column) -> Tables:
     """Remove the rows of ``table`` where ``condition`` is true; no cascade.
 

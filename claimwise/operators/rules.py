@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.operators import lifecycle
-from claimwise.operators.changes import BatchRefused, check_update, numbered_rows, with_values
+from claimwise.operators.changes import BatchRefused, check_update, numbered_rows, replacement, with_values
 from claimwise.schema import APPROVED
 from claimwise.sources.changes import Change, start_changes, write_change
 from claimwise.sources.tables import Tables, load_tables
@@ -56,8 +56,7 @@ class Update:
         check_update(t, self.table, self.condition, self.values)
         df = t.table(self.table)
         changed = df.where(self.condition & F.col("id").isNotNull())
-        ids = changed.select("id").distinct()
-        changes = {self.table: Change(with_values(df.join(ids, "id", "left_semi"), self.condition, self.values), ids)}
+        changes = {self.table: replacement(df, self.condition, self.values)}
         if self.table == "claims":
             approved = (with_values(changed.withColumn("claim_id", F.col("id")), self.condition, self.values)
                         .where(F.col("overall_status") == F.lit(APPROVED)).select("claim_id").distinct())

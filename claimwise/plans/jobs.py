@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.operators import audits, changes, estimates, ingest, lifecycle, reports, rules, scorecards, views
+from claimwise.operators import (audits, changes, codes, estimates, history, ingest, lifecycle, payments, privacy, reports,
+                                 rules, scorecards, views)
 from claimwise.operators.ids import assign_ids
 from claimwise.schema import MERGED_UPDATES, SCHEMAS
 from claimwise.sources.changes import Change, added_rows, record, start_changes, write_change
@@ -433,3 +434,45 @@ def payment_overruns(spark: SparkSession, path: str) -> DataFrame:
 def premium_arrears(spark: SparkSession, path: str) -> DataFrame:
     """Patients with an unpaid premium and an open claim."""
     return scorecards.premium_arrears(_t(spark, path))
+
+
+# ---------------------------------------------------------------- history, payments, clean-up
+
+def claim_status_history(spark: SparkSession, path: str) -> DataFrame:
+    """Write every status that each claim has had, with the time in which it held."""
+    result = history.claim_status_history(_t(spark, path), load_feed(spark, path, "claim_updates"))
+    return _write(result, new_run_dir(spark, "claim_status_history"), "claim_status_history")
+
+
+def service_status_durations(spark: SparkSession, path: str) -> DataFrame:
+    """How many status rows services took until their final state, per service type."""
+    return history.service_status_durations(_t(spark, path))
+
+
+def insurer_payment_delay(spark: SparkSession, path: str) -> DataFrame:
+    """Days from each insurer's answer until the payment."""
+    return payments.insurer_payment_delay(_t(spark, path), load_feed(spark, path, "payment_dates"))
+
+
+def forecast_claim_payments(spark: SparkSession, path: str) -> DataFrame:
+    """What insurers will still pay on the claims of each quarter."""
+    return payments.forecast_claim_payments(_t(spark, path), load_feed(spark, path, "payment_dates"))
+
+
+def repeated_billings(spark: SparkSession, path: str) -> DataFrame:
+    """Services billed again for the same patient in another claim within 30 days."""
+    return payments.repeated_billings(_t(spark, path))
+
+
+def deidentify_claims(spark: SparkSession, path: str, secret: bytes) -> DataFrame:
+    """Write the claims without names, claim ids and patient ids."""
+    result = privacy.deidentify_claims(_t(spark, path), secret)
+    return _write(result, new_run_dir(spark, "deidentify_claims"), "deidentified_claims")
+
+
+def standardize_codes(spark: SparkSession, path: str) -> DataFrame:
+    """Mend misspelt codes in the tables; write the mended rows and report the values outside the lists."""
+    changed, report = codes.standardize_codes(_t(spark, path))
+    run = start_changes(spark, new_run_dir(spark, "standardize_codes"), path)
+    write_change(spark, run, changed)
+    return _write(report, run, "report")

@@ -94,6 +94,7 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
         ("total", MONEY),
         ("updated_at", T.TimestampType()),
     ),
+    "payment_dates": _struct(("payment_id", T.LongType()), ("paid_on", T.DateType())),
 }
 
 # For each claim, the newest change that was merged and whether it deleted the

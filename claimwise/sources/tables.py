@@ -138,7 +138,7 @@ def load_tables(spark: SparkSession, root: str, upto: int | None = None) -> Tabl
 
 
 def load_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one change feed (service_feed, status_feed or claim_updates); changed folders use that of their base."""
+    """Scan one of the tables that others deliver (change feeds, payment dates); changed folders use that of their base."""
     from claimwise.sources import changes
 
     while changes.is_changed(spark, root):

@@ -27,6 +27,12 @@ JOBS = {
     "write_snapshot": jobs.write_snapshot,
     "register_views": jobs.register_views,
     "ingest_claims_tables": jobs.ingest_claims_tables,
+    "claim_status_history": jobs.claim_status_history,
+    "service_status_durations": jobs.service_status_durations,
+    "insurer_payment_delay": jobs.insurer_payment_delay,
+    "forecast_claim_payments": jobs.forecast_claim_payments,
+    "repeated_billings": jobs.repeated_billings,
+    "standardize_codes": jobs.standardize_codes,
     "stream_service_ingest": streams.stream_service_ingest,
     "stream_status_ingest": streams.stream_status_ingest,
     "stream_rejections_by_day": streams.stream_rejections_by_day,

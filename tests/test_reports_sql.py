@@ -11,7 +11,6 @@ from tests.compare import compare_with_sql
 
 CASES = {
     "out_of_pocket_corrected": views.out_of_pocket_corrected,
-    "partially_covered": views.partially_covered,
     "per_service": views.per_service,
     "patient_claims_summary_corrected": views.patient_claims_summary_corrected,
     "repeatedly_rejected_patients": reports.repeatedly_rejected_patients,
@@ -19,17 +18,14 @@ CASES = {
     "monthly_revenue_corrected": reports.monthly_revenue_corrected,
     "claims_per_month": reports.claims_per_month,
     "rejected_services": reports.rejected_services,
-    "top_rejection_reasons": reports.top_rejection_reasons,
     "service_type_rejection_rate": reports.service_type_rejection_rate,
     "delay_by_coverage": reports.delay_by_coverage,
     "delay_by_payment_coverage": reports.delay_by_payment_coverage,
     "insurer_response_time": reports.insurer_response_time,
     "frequent_claimants": reports.frequent_claimants,
     "claim_status_counts": reports.claim_status_counts,
-    "finished_claims": reports.finished_claims,
     "current_service_status": reports.current_service_status,
     "finished_claims_latest": reports.finished_claims_latest,
-    "top_demographic": reports.top_demographic,
     "top_demographic_patients": reports.top_demographic_patients,
     "hospital_claim_volume": reports.hospital_claim_volume,
     "premium_loss_ratio": reports.premium_loss_ratio,

@@ -71,6 +71,20 @@ def test_every_part_file_is_checked_on_every_load(spark, scratch):
         load_tables(spark, os.path.dirname(path)).payments
 
 
+def test_opening_a_table_takes_as_many_jobs_for_many_files_as_for_one(spark, scratch):
+    payments = load_tables(spark, os.path.join(data_root(), "sf0.001")).payments
+    jobs_of = {}
+    for files in (2, 40):
+        root = os.path.join(scratch, str(files))
+        payments.repartition(files).write.parquet(table_path(root, "payments"))
+        spark.sparkContext.setJobGroup(f"open-{files}", "")
+        load_tables(spark, root).payments
+        jobs_of[files] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"open-{files}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # Spark itself lists more than 32 files with a job of its own at the most.
+    assert 0 < jobs_of[40] <= jobs_of[2] + 2
+
+
 def test_write_stopped_before_its_end_leaves_no_rows_behind(spark, scratch, monkeypatch):
     rows, path, located = spark.range(10), os.path.join(scratch, "result"), snapshot._located
 
