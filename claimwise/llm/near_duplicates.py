@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +35,10 @@ GROUPS, LEAF = 64, 32
 SMALL = 100
 #: Rows under one shared group that a task searches together.
 CHUNK = 4_000
+#: Bits (as powers of two) of the maps that tell which shingles a set lacks.
+SHORTEST, LONGEST = 6, 16
+#: Words of such maps that are compared at a time.
+MAP_WORDS = 1 << 20
 #: Bits (as a power of two) of the map that tells which documents to read again, at most 8 MB.
 MAP_BITS = 26
 _BITS = np.uint64(50)
@@ -90,14 +95,57 @@ def shared_groups(shingles: np.ndarray, first: np.ndarray, percent: int) -> tupl
 def points(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     """How many shingles of each text fall in each of GROUPS groups."""
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    group = (shingles % np.uint64(GROUPS)).astype(np.int64)
+    group = (shingles % np.uint32(GROUPS)).astype(np.int64)
     return np.bincount(text * GROUPS + group, minlength=(len(first) - 1) * GROUPS).reshape(-1, GROUPS)
 
 
-def tree_search(point: np.ndarray, label: np.ndarray, percent: int, best: bool = False) -> np.ndarray:
-    """Pairs of rows with different labels that may be similar by their points.
+def map_lengths(size: np.ndarray) -> np.ndarray:
+    """Bits (as a power of two) of the map of a set: at least one per shingle, up to LONGEST."""
+    return np.clip(np.ceil(np.log2(np.maximum(size, 1))), SHORTEST, LONGEST).astype(np.int64)
 
-    With ``best``, only the pair of most overlap for every two labels.
+
+def shingle_maps(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bit maps of the texts' shingles in 64-bit words, and where each text's begin (and the last end)."""
+    size = np.diff(first)
+    bits = map_lengths(size)
+    start = np.append(0, np.cumsum(1 << (bits - 6)))
+    text = np.repeat(np.arange(len(size)), size)
+    place = shingles.astype(np.int64) & ((1 << bits[text]) - 1)
+    words = np.zeros(start[-1], np.uint64)
+    np.bitwise_or.at(words, start[text] + (place >> 6), np.uint64(1) << (place & 63).astype(np.uint64))
+    return words, start
+
+
+def may_be_similar(pairs: np.ndarray, size: np.ndarray, words: np.ndarray, start: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sets may be similar by their maps.
+
+    Every place that only one of two maps marks stands for a shingle that the
+    other set lacks.  The longer map is folded to the length of the shorter one.
+    """
+    bits = map_lengths(size)
+    possible = np.zeros(len(pairs), bool)
+    shorter, longer = bits[pairs].min(axis=1, initial=99), bits[pairs].max(axis=1, initial=0)
+    for low, high in {*zip(shorter.tolist(), longer.tolist())}:
+        own = np.flatnonzero((shorter == low) & (longer == high))
+        step, length = max(1, MAP_WORDS >> (high - 6)), 1 << (low - 6)
+        for part in (own[i:i + step] for i in range(0, len(own), step)):
+            maps = []
+            for side in pairs[part].T:
+                folded = np.zeros((len(part), length), np.uint64)
+                for k in range(1 << (high - low)):
+                    # A map of the shorter length is read again, which changes nothing.
+                    offset = np.where(bits[side] == high, k * length, 0)
+                    folded |= words[(start[side] + offset)[:, None] + np.arange(length)]
+                maps.append(folded)
+            a, b = pairs[part].T
+            common = np.minimum(size[a] - np.bitwise_count(maps[0] & ~maps[1]).sum(axis=1, dtype=np.int64),
+                                size[b] - np.bitwise_count(maps[1] & ~maps[0]).sum(axis=1, dtype=np.int64))
+            possible[part] = (100 + percent) * common >= percent * (size[a] + size[b])
+    return possible
+
+
+def tree_search(point: np.ndarray, label: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """Pairs of rows with different labels that may be similar by their points, some at a time.
 
     The tree's leaves hold neighbours by size and first coordinates.  A leaf is
     left out if even its largest coordinates overlap too little.
@@ -107,8 +155,8 @@ def tree_search(point: np.ndarray, label: np.ndarray, percent: int, best: bool =
     leaves = [order[i:i + LEAF] for i in range(0, len(order), LEAF)]
     high = np.stack([point[leaf].max(axis=0) for leaf in leaves])
     low_size, high_size = (np.array([f(size[leaf]) for leaf in leaves]) for f in (np.min, np.max))
-    found = []
     for i, leaf in enumerate(leaves):
+        found = []
         # Overlap o and sizes a, b are similar if 100 o >= percent (a + b - o).
         near = np.flatnonzero((low_size[i:] * percent <= high_size[i] * 100)) + i
         most = np.minimum(high[i], high[near]).sum(axis=1)
@@ -117,36 +165,77 @@ def tree_search(point: np.ndarray, label: np.ndarray, percent: int, best: bool =
             overlap = np.minimum(point[leaf][:, None], point[other][None]).sum(axis=2)
             may = (100 + percent) * overlap >= percent * (size[leaf][:, None] + size[other][None])
             a, b = np.nonzero(may & (label[leaf][:, None] != label[other][None]))
-            found.append(np.stack([leaf[a], other[b], overlap[a, b]], axis=1))
-    pairs = np.concatenate(found) if found else np.zeros((0, 3), np.int64)
-    if best and len(pairs):
-        pairs = pairs[np.argsort(-pairs[:, 2], kind="stable")]
-        pairs = pairs[np.unique(np.sort(label[pairs[:, :2]], axis=1), axis=0, return_index=True)[1]]
-    return pairs[:, :2]
-
-
-def _search(percent: int, best: bool):
-    """Searches the rows of a partition, sorted by group, about CHUNK rows of whole groups at a time."""
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        ids, label, group = (rows[c].to_numpy() for c in ("doc_id", "label", "group"))
-        point = rows["point"].combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
-        cuts = np.append(0, np.flatnonzero(np.diff(group)) + 1).tolist()
-        found = [tree_search(point[i:j], label[i:j], percent, best) + i for i, j in zip(cuts, [*cuts[1:], len(group)])]
-        both = np.unique(np.sort(ids[np.concatenate(found)], axis=1), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
+            found.append(np.stack([leaf[a], other[b]], axis=1))
+        if found:
+            yield np.concatenate(found)
+
+
+def _promising(table: pa.Table, cuts: list[int], percent: int) -> list[pa.RecordBatch]:
+    """The rows that may be similar to one of another component in their group."""
+    label, size = table["label"].to_numpy(), table["size"].to_numpy()
+    point = table["point"].combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
+    words = table["map"].combine_chunks()
+    start = np.append(0, np.cumsum(pa.compute.list_value_length(words).to_numpy(zero_copy_only=False)))
+    words = words.flatten().to_numpy().view(np.uint64)
+    found = np.zeros(len(table), bool)
+    for i, j in zip(cuts, cuts[1:]):
+        for pairs in tree_search(point[i:j], label[i:j], percent):
+            pairs = pairs[~found[pairs + i].all(axis=1)] + i
+            found[pairs[may_be_similar(pairs, size, words, start, percent)]] = True
+    return table.select(["group", "doc_id", "label"]).filter(pa.array(found)).combine_chunks().to_batches()
+
+
+def _links(table: pa.Table, cuts: list[int], percent: int) -> list[pa.RecordBatch]:
+    """Links between similar documents, just enough to join the components of each group that they join."""
+    ids, label = table["doc_id"].to_numpy(), table["label"].to_numpy()
+    sets = table["shingles"].combine_chunks()
+    first = np.append(0, np.cumsum(pa.compute.list_value_length(sets).to_numpy(zero_copy_only=False)))
+    shingles, size = sets.flatten().to_numpy().view(np.uint32), np.diff(first)
+    point, (words, start) = points(shingles, first), shingle_maps(shingles, first)
+    links = []
+    for i, j in zip(cuts, cuts[1:]):
+        joined: dict[int, int] = {}
+
+        def root(component: int) -> int:
+            while (above := joined.get(component)) is not None:
+                joined[component] = component = joined.get(above, above)
+            return component
+
+        for pairs in tree_search(point[i:j], label[i:j], percent):
+            pairs = pairs + i
+            for a, b in pairs[may_be_similar(pairs, size, words, start, percent)].tolist():
+                one, other = root(int(label[a])), root(int(label[b]))
+                if one == other:
+                    continue
+                common = len(np.intersect1d(shingles[first[a]:first[a + 1]], shingles[first[b]:first[b + 1]], assume_unique=True))
+                if (100 + percent) * common >= percent * (size[a] + size[b]):
+                    joined[one] = other
+                    links.append((ids[a], ids[b]))
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return [pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])]
+
+
+def _by_group(search, percent: int):
+    """Applies ``search`` to the rows of a partition, sorted by group, about CHUNK rows of whole groups at a time."""
+    def searched(rows: pa.Table) -> list[pa.RecordBatch]:
+        group = rows["group"].to_numpy()
+        return search(rows, [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)], percent)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: pa.Table | None = None
+        waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            waiting = pa.concat_tables([waiting, table]) if waiting is not None else table
-            group = waiting["group"].to_numpy()
-            whole = int(np.searchsorted(group, group[-1])) if len(group) else 0
-            if whole >= CHUNK:
-                yield pairs(waiting.slice(0, whole))
-                waiting = waiting.slice(whole)
-        if waiting is not None and len(waiting):
-            yield pairs(waiting)
+            if not len(batch):
+                continue
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= CHUNK:
+                table = pa.Table.from_batches(waiting)
+                group = batch["group"].to_numpy()
+                whole = len(table) - int(np.count_nonzero(table["group"].to_numpy() == group[-1]))
+                if whole:
+                    yield from searched(table.slice(0, whole))
+                    waiting = table.slice(whole).combine_chunks().to_batches()
+        if waiting:
+            yield from searched(pa.Table.from_batches(waiting))
 
     return rows
 
@@ -176,18 +265,15 @@ def _mixed_groups(members: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(parts, "group")
 
 
-def _still_apart(groups: DataFrame, compared: DataFrame) -> DataFrame:
-    """(doc_id, group, label, point) of every search, sorted by group.
+def _still_apart(groups: DataFrame) -> DataFrame:
+    """(doc_id, group, label) of every search.
 
     Every pair still apart has a member outside the group's largest component.
     Those members go to all parts of a large group, the others to one.
     """
     part = F.when(F.col("label") == F.col("main"), F.array(F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
                   ).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
-    return (groups.withColumn("part", F.explode(part))
-            .select(F.xxhash64("group", "part").alias("group"), "doc_id", "label")
-            .join(compared.select("doc_id", "point"), "doc_id")
-            .repartition("group").sortWithinPartitions("group"))
+    return groups.withColumn("part", F.explode(part)).select(F.xxhash64("group", "part").alias("group"), "doc_id", "label")
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -252,23 +338,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         shingles, first_ = shingle_sets(texts, width)
         cut = pa.array(first_, pa.int32())
         # Half of the hash tells a pair's shingles apart.
-        short = (shingles >> np.uint64(18)).astype(np.uint32).view(np.int32)
-        return [carried[0], pa.ListArray.from_arrays(cut, pa.array(short)), list(points(shingles, first_))]
+        short = (shingles >> np.uint64(18)).astype(np.uint32)
+        words, start = shingle_maps(short, first_)
+        return [carried[0], np.diff(first_), pa.ListArray.from_arrays(cut, pa.array(short.view(np.int32))), list(points(short, first_)),
+                pa.ListArray.from_arrays(pa.array(start, pa.int32()), pa.array(words.view(np.int64)))]
 
     needed = _only(docs.select("doc_id", "text"), members.select("doc_id").distinct()).dropDuplicates(["doc_id"])
-    compared = map_texts(needed, whole, "doc_id long, shingles array<int>, point array<int>").checkpoint()
+    compared = map_texts(needed, whole, "doc_id long, size long, shingles array<int>, point array<int>, map array<bigint>").checkpoint()
 
     hubs = members.groupBy("group").agg(F.min("doc_id").alias("b"))
     # Everyone is compared with the hub that it shares the most groups with.
     stars = (members.join(hubs, "group").where("doc_id != b").groupBy("doc_id", "b").agg(F.count("*").alias("n"))
              .groupBy(F.col("doc_id").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b")))
     links = _verified(stars, compared, percent).checkpoint()
-    # One pair joins two components, so the best pairs come first.  The second
-    # search is complete, and finds little but components that stay apart.
-    for best in (True, False):
-        members = _mixed_groups(members.select("group", "doc_id"), components(links)).checkpoint()
-        pairs = _still_apart(members, compared).mapInArrow(_search(percent, best), "a long, b long").distinct()
-        links = links.union(_verified(pairs, compared, percent)).checkpoint()
+    # Documents that may still be linked are found by their points and maps, and
+    # only these are brought together with their shingles.
+    apart_ = _still_apart(_mixed_groups(members, components(links)))
+    by_group = lambda rows: rows.repartition("group").sortWithinPartitions("group")
+    promising = (by_group(apart_.join(compared.drop("shingles"), "doc_id"))
+                 .mapInArrow(_by_group(_promising, percent), "group long, doc_id long, label long").checkpoint())
+    found = by_group(promising.join(compared.select("doc_id", "shingles"), "doc_id")).mapInArrow(_by_group(_links, percent), "a long, b long")
+    links = links.union(found).checkpoint()
     everything = components(links)
 
     component = (nodes.join(everything, nodes["node"] == everything["node"], "left")
