@@ -170,19 +170,26 @@ def tree_search(point: np.ndarray, label: np.ndarray, percent: int) -> Iterator[
             yield np.concatenate(found)
 
 
-def _promising(table: pa.Table, cuts: list[int], percent: int) -> list[pa.RecordBatch]:
-    """The rows that may be similar to one of another component in their group."""
-    label, size = table["label"].to_numpy(), table["size"].to_numpy()
+def _possible_links(table: pa.Table, cuts: list[int], percent: int) -> list[pa.RecordBatch]:
+    """Pairs of documents of different components that may be similar, just enough to connect all such documents."""
+    ids, label, size = (table[c].to_numpy() for c in ("doc_id", "label", "size"))
     point = table["point"].combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
     words = table["map"].combine_chunks()
     start = np.append(0, np.cumsum(pa.compute.list_value_length(words).to_numpy(zero_copy_only=False)))
     words = words.flatten().to_numpy().view(np.uint64)
-    found = np.zeros(len(table), bool)
+    tree, links = np.arange(len(table)), []
     for i, j in zip(cuts, cuts[1:]):
         for pairs in tree_search(point[i:j], label[i:j], percent):
-            pairs = pairs[~found[pairs + i].all(axis=1)] + i
-            found[pairs[may_be_similar(pairs, size, words, start, percent)]] = True
-    return table.select(["group", "doc_id", "label"]).filter(pa.array(found)).combine_chunks().to_batches()
+            pairs = pairs + i
+            pairs = pairs[tree[pairs[:, 0]] != tree[pairs[:, 1]]]
+            for a, b in pairs[may_be_similar(pairs, size, words, start, percent)].tolist():
+                one, other = tree[a], tree[b]
+                if one != other:
+                    own = tree[i:j]
+                    own[own == one] = other
+                    links.append((ids[a], ids[b]))
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return [pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])]
 
 
 def _links(table: pa.Table, cuts: list[int], percent: int) -> list[pa.RecordBatch]:
@@ -351,13 +358,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     stars = (members.join(hubs, "group").where("doc_id != b").groupBy("doc_id", "b").agg(F.count("*").alias("n"))
              .groupBy(F.col("doc_id").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b")))
     links = _verified(stars, compared, percent).checkpoint()
-    # Documents that may still be linked are found by their points and maps, and
-    # only these are brought together with their shingles.
-    apart_ = _still_apart(_mixed_groups(members, components(links)))
+    # Points and maps tell which documents may still be linked.  Each is then in one
+    # family of such documents, where they are brought together with their shingles.
+    labels = components(links)
     by_group = lambda rows: rows.repartition("group").sortWithinPartitions("group")
-    promising = (by_group(apart_.join(compared.drop("shingles"), "doc_id"))
-                 .mapInArrow(_by_group(_promising, percent), "group long, doc_id long, label long").checkpoint())
-    found = by_group(promising.join(compared.select("doc_id", "shingles"), "doc_id")).mapInArrow(_by_group(_links, percent), "a long, b long")
+    possible = (by_group(_still_apart(_mixed_groups(members, labels)).join(compared.drop("shingles"), "doc_id"))
+                .mapInArrow(_by_group(_possible_links, percent), "a long, b long").checkpoint())
+    families = components(possible).select(F.col("component").alias("group"), F.col("node").alias("doc_id"))
+    found = (by_group(_still_apart(_mixed_groups(families, labels)).join(compared.select("doc_id", "shingles"), "doc_id"))
+             .mapInArrow(_by_group(_links, percent), "a long, b long"))
     links = links.union(found).checkpoint()
     everything = components(links)
 
