@@ -79,15 +79,15 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
     sizes = cells.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "__source")
     in_source = Window.partitionBy("source").orderBy("__class", "__slice")
-    starts = (cells.withColumn("before", F.sum("n").over(in_source) - F.col("n"))
+    starts = (cells.withColumn("__before", F.sum("n").over(in_source) - F.col("n"))
               .withColumn("source_size", F.sum("words").over(Window.partitionBy("source")))
               .join(targets, F.col("source").eqNullSafe(F.col("__source")))
               .select(F.col("source").alias("__source"), F.col("__class").alias("__c"), F.col("__slice").alias("__s"),
-                      "before", "source_size", "target"))
+                      "__before", "source_size", "target"))
 
     numbered = sized.withColumn("__place", F.row_number().over(
         Window.partitionBy(cell).orderBy("size", F.col("doc_id").asc_nulls_last())))
-    place = F.col("before") + F.col("__place")
+    place = F.col("__before") + F.col("__place")
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1_000_003)) / F.lit(1_000_003.0)
     copies = F.floor(each * place + offset) - F.floor(each * (place - 1) + offset)
@@ -95,7 +95,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
                           & (F.col("__class") == F.col("__c")) & (F.col("__slice") == F.col("__s")))
             .withColumn("copies", copies.cast("long"))
             .withColumn("taken", F.col("copies") * F.col("size"))
-            .drop("__source", "__c", "__s", "__class", "__slice", "__place", "before"))
+            .drop("__source", "__c", "__s", "__class", "__slice", "__place", "__before"))
 
 
 def emitted(mixed: DataFrame) -> DataFrame:

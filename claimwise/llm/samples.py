@@ -19,7 +19,9 @@ def sampled(rows: DataFrame, most: int, column: str = "doc_id") -> DataFrame:
     total = rows.count()
     if total <= most:
         return rows
-    return rows.where(F.pmod(F.xxhash64(column, F.lit("sample")), F.lit(_PARTS)) < int(_PARTS * most / total))
+    # Two digits of a million values each: fine enough for any number of rows.
+    digits = [F.pmod(F.xxhash64(column, F.lit("sample"), *more), F.lit(_PARTS)) for more in ((), (F.lit(2),))]
+    return rows.where(digits[0] * _PARTS + digits[1] < _PARTS**2 * most // total)
 
 
 def fetched(rows: DataFrame) -> pa.Table:
