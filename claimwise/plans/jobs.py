@@ -9,17 +9,20 @@ cuts the lineage of long change chains.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.operators import (audits, changes, codes, estimates, history, ingest, lifecycle, payments, privacy, reports,
-                                 rules, scorecards, views)
+from claimwise.operators import (accounts, audits, changes, codes, estimates, history, ingest, lifecycle, payments, privacy, reports,
+                                 rules, scorecards, upkeep, views)
 from claimwise.operators.ids import assign_ids
-from claimwise.schema import MERGED_UPDATES, SCHEMAS
+from claimwise.plans.parallel import run_all
+from claimwise.schema import FEED_NAMES, MERGED_UPDATES, SCHEMAS
 from claimwise.sources.changes import Change, added_rows, record, start_changes, write_change
 from claimwise.sources.snapshot import row_counts, write_table, write_tables
 from claimwise.sources.tables import Tables, load_feed, load_tables, table_path
-from claimwise.sources.workspace import new_run_dir
+from claimwise.sources.workspace import checkpoint_root, new_run_dir
 
 
 def _t(spark: SparkSession, path: str) -> Tables:
@@ -476,3 +479,55 @@ def standardize_codes(spark: SparkSession, path: str) -> DataFrame:
     run = start_changes(spark, new_run_dir(spark, "standardize_codes"), path)
     write_change(spark, run, changed)
     return _write(report, run, "report")
+
+
+# ---------------------------------------------------------------- accounts, upkeep
+
+def allocate_payments(spark: SparkSession, path: str) -> DataFrame:
+    """How much of each service the payments on its claim cover."""
+    return accounts.allocate_payments(_t(spark, path))
+
+
+def patient_statements(spark: SparkSession, path: str) -> DataFrame:
+    """Write each patient's statement of account, sorted so that a reader of one patient skips the other files."""
+    result = accounts.patient_statements(_t(spark, path), load_feed(spark, path, "payment_dates"))
+    by_patient = result.repartitionByRange("patient_id", "entry_no").sortWithinPartitions("patient_id", "entry_no")
+    return _write(by_patient, new_run_dir(spark, "patient_statements"), "patient_statements")
+
+
+def care_episodes(spark: SparkSession, path: str) -> DataFrame:
+    """Each patient's claims grouped into episodes of care."""
+    return accounts.care_episodes(_t(spark, path))
+
+
+def overpriced_services(spark: SparkSession, path: str) -> DataFrame:
+    """Services billed far above the usual price of their type."""
+    return accounts.overpriced_services(_t(spark, path))
+
+
+def erase_patients(spark: SparkSession, path: str, patients: DataFrame | None = None) -> DataFrame:
+    """Write all tables and feeds without any row about some patients, and count the rows that went.
+
+    ``patients`` has one column of ids; by default, the patients whose first name starts with "Ey".
+    """
+    t = _t(spark, path)
+    if patients is None:
+        patients = t.patients.where(changes.starts_with_ignoring_ascii_case("first_name", "Ey")).select("id")
+    checkpoint_root(spark)
+    before = dict(t.items()) | {name: load_feed(spark, path, name) for name in FEED_NAMES}
+    left = upkeep.erase_patients(before, patients)
+    run = new_run_dir(spark, "erase_patients")
+    # The tables that say nothing about patients come along, so that the folder can be loaded.
+    run_all([lambda name=name: write_table(left.get(name, before[name]), table_path(run, name), name) for name in before])
+    counted = [before[name].agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n")) for name in left]
+    return (reduce(DataFrame.union, counted).join(row_counts(spark, run, tuple(left)), "table_name")
+            .select("table_name", (F.col("n") - F.col("num_rows")).alias("rows_deleted"), F.col("num_rows").alias("rows_left")))
+
+
+def merge_providers(spark: SparkSession, path: str) -> DataFrame:
+    """Merge hospitals and insurers of the same name; write the changed tables and what was merged."""
+    checkpoint_root(spark)
+    changed, report = upkeep.merge_providers(_t(spark, path), load_feed(spark, path, "claim_updates"))
+    run = new_run_dir(spark, "merge_providers")
+    run_all([lambda name=name, rows=rows: write_table(rows, table_path(run, name), name) for name, rows in changed.items()])
+    return _write(report, run, "merged_providers")

@@ -33,6 +33,12 @@ JOBS = {
     "forecast_claim_payments": jobs.forecast_claim_payments,
     "repeated_billings": jobs.repeated_billings,
     "standardize_codes": jobs.standardize_codes,
+    "allocate_payments": jobs.allocate_payments,
+    "patient_statements": jobs.patient_statements,
+    "care_episodes": jobs.care_episodes,
+    "overpriced_services": jobs.overpriced_services,
+    "erase_patients": jobs.erase_patients,
+    "merge_providers": jobs.merge_providers,
     "stream_service_ingest": streams.stream_service_ingest,
     "stream_status_ingest": streams.stream_status_ingest,
     "stream_rejections_by_day": streams.stream_rejections_by_day,
