@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable, Iterator
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +28,3 @@ def fetched(rows: DataFrame) -> pa.Table:
     """The sample on the driver, in an order that does not depend on its partitions."""
     table = rows.toArrow()
     return table.sort_by([("doc_id", "ascending")]).combine_chunks()
-
-
-def fitted(rows: DataFrame, fit: Callable[[pa.Table], object]) -> object:
-    """What ``fit`` makes of a bounded sample in one task, so that Spark's driver holds only the model; None without rows."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if found := list(batches):
-            table = pa.Table.from_batches(found).sort_by([("doc_id", "ascending")]).combine_chunks()
-            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(table))], pa.binary())], ["model"])
-
-    row = rows.repartition(1).mapInArrow(run, "model binary").first()
-    return pickle.loads(row.model) if row else None
