@@ -3,10 +3,9 @@
 Parquet stores the claims tables without enforcing NOT NULL, CHECK, PRIMARY
 KEY, UNIQUE or FOREIGN KEY constraints, so each audit reports the rows that
 break one.  Every audit returns one row per violation with the columns
-``table_name, column_name, row_id, value``.  Key checks count rows per key
-and join the offending keys back (a semi or anti join), so a key repeated
-millions of times is combined map-side and split by adaptive skew handling
-rather than gathered into one window partition.
+``table_name, column_name, row_id, value``.  Key checks count rows per key,
+so a key repeated millions of times takes the memory of one row and is never
+gathered into one window partition.
 """
 
 from __future__ import annotations
@@ -16,10 +15,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimwise.functions import dealt, part_count
 from claimwise.schema import DOMAINS, FOREIGN_KEYS, REQUIRED, TABLE_NAMES, UNIQUE
 from claimwise.sources.tables import Tables
 
 VIOLATION_COLUMNS = ("table_name", "column_name", "row_id", "value")
+#: Copies of a shared id that are made at a time.
+REPEATS = 10_000
 
 
 def _violations(df: DataFrame, table: str, column: str | Column, value: Column) -> DataFrame:
@@ -71,14 +73,20 @@ def _shared(df: DataFrame, column: str) -> DataFrame:
 
 
 def audit_primary_keys(t: Tables) -> DataFrame:
-    """Rows whose id is NULL or shared with another row of the same table."""
+    """Rows whose id is NULL or shared with another row of the same table.
+
+    Rows with the same id give the same violation, so an id is counted and then
+    repeated as often as it occurs.
+    """
     parts = []
     for table in TABLE_NAMES:
-        ids = t.table(table).select("id")
-        repeated = ids.groupBy(F.col("id").alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-        # One join serves both cases: a NULL id matches nothing, and stays.
-        bad = ids.join(repeated, ids["id"] == repeated["_key"], "left").where("id IS NULL OR _key IS NOT NULL")
-        parts.append(_violations(bad, table, "id", F.col("id")))
+        rows = t.table(table)
+        ids = dealt(rows.where("id IS NOT NULL").select("id"), "id", part_count(rows))
+        shared = ids.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        # In two steps, so that no array gets long.
+        blocks = shared.select("id", "n", F.explode(F.expr(f"sequence(0L, n - 1, {REPEATS}L)")).alias("done"))
+        repeated = blocks.select("id", F.explode(F.expr(f"array_repeat(1, int(least(n - done, {REPEATS})))"))).select("id")
+        parts.append(_violations(rows.where("id IS NULL").select("id").unionAll(repeated), table, "id", F.col("id")))
     return _union(parts)
 
 
