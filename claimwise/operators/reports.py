@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from claimwise.functions import (
     days_between,
+    dealt,
     is_exactly,
     money,
     money_sum,
+    part_count,
     rounded_ratio,
     truncated_mean,
 )
@@ -357,11 +359,12 @@ def finished_claims(t: Tables, corrected: bool = False) -> DataFrame:
     """
     if corrected:
         return finished_claims_latest(t)
-    per_service = (t.service_status.where(F.col("medical_service_id").isNotNull())
-                   .groupBy("medical_service_id")
-                   .agg(F.count(F.lit(1)).alias("n"),
-                        F.bool_and(is_exactly("status", FINISHED)).alias("done")))
-    services = t.medical_services.select(F.col("id").alias("service_id"), "claim_id")
+    parts = max(part_count(t.service_status), part_count(t.medical_services))
+    statuses = (t.service_status.where(F.col("medical_service_id").isNotNull())
+                .select("medical_service_id", is_exactly("status", FINISHED).alias("done")))
+    per_service = (dealt(statuses, "medical_service_id", parts).groupBy("medical_service_id")
+                   .agg(F.count(F.lit(1)).alias("n"), F.bool_and("done").alias("done")))
+    services = dealt(t.medical_services.select(F.col("id").alias("service_id"), "claim_id"), "service_id", parts)
     joined = per_service.join(services, per_service["medical_service_id"] == services["service_id"])
     return (joined.groupBy("claim_id")
             .agg(F.sum("n").alias("all_finished"), F.bool_and("done").alias("done"))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimwise.functions import dealt, part_count, parts
-from claimwise.operators import audits
+from claimwise.operators import audits, reports
 from claimwise.schema import SCHEMAS
 from claimwise.sources.tables import Tables
 
@@ -35,3 +36,13 @@ def test_shared_ids_are_repeated_without_a_join(spark, monkeypatch):
     got = audits.audit_primary_keys(t)
     assert Counter(r.row_id for r in got.collect()) == {2: 2, 3: 3, 4: 4, None: 2}
     assert "Join" not in plan(got)
+
+
+@pytest.mark.parametrize("report, expected", [
+    (reports.finished_claims, [(3, 7)])])
+def test_status_rows_are_dealt_by_key(spark, report, expected):
+    t = tables(spark, medical_services=[(1, 7, "a", None), (2, 7, "a", None), (3, 8, "a", None)],
+               service_status=[(1, 1, "finished", None), (2, 1, "finished", None), (3, 2, "finished", None), (4, 3, "pending", "x")])
+    got = report(t)
+    assert sorted(map(tuple, got.collect())) == expected
+    assert "REPARTITION_BY_NUM" in plan(got)
