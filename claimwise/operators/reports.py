@@ -377,12 +377,11 @@ def current_service_status(t: Tables) -> DataFrame:
 
     Columns: medical_service_id, status_id, status, reason, num_rows.
     """
-    rows = (t.service_status.where(F.col("medical_service_id").isNotNull()
-                                   & F.col("id").isNotNull())
-            .distinct())
-    latest = F.max_by(F.struct("id", "status", "reason"), F.col("id"))
-    return (rows.groupBy("medical_service_id")
-            .agg(latest.alias("latest"), F.count(F.lit(1)).alias("num_rows"))
+    rows = t.service_status.where(F.col("medical_service_id").isNotNull() & F.col("id").isNotNull())
+    # Copies have the same id; a service with very many rows is spread.
+    distinct = dealt(rows, "id", part_count(t.service_status)).distinct()
+    return (distinct.groupBy("medical_service_id")
+            .agg(F.max(F.struct("id", "status", "reason")).alias("latest"), F.count(F.lit(1)).alias("num_rows"))
             .select("medical_service_id",
                     F.col("latest.id").alias("status_id"),
                     F.col("latest.status").alias("status"),

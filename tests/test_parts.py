@@ -39,7 +39,8 @@ def test_shared_ids_are_repeated_without_a_join(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("report, expected", [
-    (reports.finished_claims, [(3, 7)])])
+    (reports.finished_claims, [(3, 7)]),
+    (reports.current_service_status, [(1, 2, "finished", None, 2), (2, 3, "finished", None, 1), (3, 4, "pending", "x", 1)])])
 def test_status_rows_are_dealt_by_key(spark, report, expected):
     t = tables(spark, medical_services=[(1, 7, "a", None), (2, 7, "a", None), (3, 8, "a", None)],
                service_status=[(1, 1, "finished", None), (2, 1, "finished", None), (3, 2, "finished", None), (4, 3, "pending", "x")])
