@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimwise.functions import dealt, part_count, parts
-from claimwise.operators import audits, reports
+from claimwise.operators import audits, ingest, reports
 from claimwise.schema import SCHEMAS
 from claimwise.sources.tables import Tables
 
@@ -47,3 +47,13 @@ def test_status_rows_are_dealt_by_key(spark, report, expected):
     got = report(t)
     assert sorted(map(tuple, got.collect())) == expected
     assert "REPARTITION_BY_NUM" in plan(got)
+
+
+def test_rows_of_an_id_are_counted_where_copies_are_found(spark):
+    t = tables(spark, payments=[(1, 1, None), (1, 1, None), (2, 1, None), (2, 2, None), (None, 1, None), (None, 1, None), (None, 2, None)])
+    flagged = ingest.flag_tables(t)["payments"]
+    assert plan(flagged).count("Exchange") == 1
+    missing = "not_null:covered_amount"
+    assert sorted((r.id or 0, r.claim_id, *r.rules) for r in flagged.collect()) == [
+        (0, 1, missing, "primary_key:null"), (0, 2, missing, "primary_key:null"), (1, 1, missing),
+        (2, 1, missing, "primary_key:shared"), (2, 2, missing, "primary_key:shared")]
