@@ -100,11 +100,18 @@ def audit_unique_names(t: Tables) -> DataFrame:
 
 
 def audit_foreign_keys(t: Tables) -> DataFrame:
-    """Non-NULL foreign key values that point to no existing parent row."""
+    """Non-NULL foreign key values that point to no existing parent row.
+
+    Parents that are too many to send to every task are dealt by id, like the rows
+    that name them, into parts whose number grows with the tables.
+    """
     parts = []
     for child, column, parent in FOREIGN_KEYS:
         keys = t.table(parent).select(F.col("id").alias("_parent_id"))
         rows = t.table(child).select("id", column).where(F.col(column).isNotNull())
+        if part_count(t.table(parent)) > rows.sparkSession.sparkContext.defaultParallelism:
+            n = max(part_count(t.table(parent)), part_count(t.table(child)))
+            keys, rows = dealt(keys, "_parent_id", n), dealt(rows, column, n)
         dangling = rows.join(keys, rows[column] == keys["_parent_id"], "left_anti")
         parts.append(_violations(dangling, child, column, F.col(column)))
     return _union(parts)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from claimwise.functions import dealt, part_count, parts
 from claimwise.operators import audits, ingest, reports
 from claimwise.schema import SCHEMAS
-from claimwise.sources.tables import Tables
+from claimwise.sources.snapshot import write_tables
+from claimwise.sources.tables import Tables, load_tables
 
 
 def tables(spark, **rows) -> Tables:
@@ -38,6 +39,19 @@ def test_shared_ids_are_repeated_without_a_join(spark, monkeypatch):
     assert "Join" not in plan(got)
 
 
+def test_rows_are_dealt_by_foreign_key_to_many_parents(spark, scratch, monkeypatch):
+    write_tables(tables(spark, patients=[(i, *[None] * 5) for i in range(9)],
+                        premiums=[(i, i % 12 or None, None, None) for i in range(24)]), f"{scratch}/tables")
+    t = load_tables(spark, f"{scratch}/tables")
+    small = audits.audit_foreign_keys(t)
+    monkeypatch.setattr(parts, "PART_BYTES", 100)
+    many = audits.audit_foreign_keys(t)
+    for got in (small, many):
+        assert sorted((r.table_name, r.column_name, r.row_id, r.value) for r in got.collect()) == [
+            ("premiums", "patient_id", i, str(i % 12)) for i in (9, 10, 11, 21, 22, 23)]
+    assert "REPARTITION_BY_NUM" in plan(many) and "REPARTITION_BY_NUM" not in plan(small)
+
+
 @pytest.mark.parametrize("report, expected", [
     (reports.finished_claims, [(3, 7)]),
     (reports.current_service_status, [(1, 2, "finished", None, 2), (2, 3, "finished", None, 1), (3, 4, "pending", "x", 1)])])
